@@ -41,9 +41,10 @@ def split_fields(line: Column | str) -> Column:
 def split_fields_dropping_trailing_empty(line: Column | str) -> Column:
     """Split at commas and drop trailing empty fields, as Java's ``String.split`` does.
 
-    ``7,3,`` gives two fields and ``5,,1`` three.
+    ``7,3,`` gives two fields and ``5,,1`` three.  ``\\z`` anchors at the very
+    end: Java's ``$`` would also match before a final ``\\r``.
     """
-    return F.split(F.regexp_replace(_col(line), ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(_col(line), r",+\z", ""), ",", -1)
 
 
 def field(fields: Column, position: int) -> Column:
@@ -52,28 +53,33 @@ def field(fields: Column, position: int) -> Column:
 
 
 def full_match(value: Column | str, pattern: str) -> Column:
-    """True when the whole string matches ``pattern`` (``rlike`` alone is unanchored)."""
-    return _col(value).rlike(f"^(?:{pattern})$")
+    """True when the whole string matches ``pattern`` (``rlike`` alone is unanchored).
+
+    The end anchor is ``\\z``, so a trailing ``\\r`` or newline never matches.
+    """
+    return _col(value).rlike(f"^(?:{pattern})\\z")
 
 
 def is_long_text(value: Column | str) -> Column:
     """Non-empty ASCII digits that fit a signed 64-bit integer."""
     v = _col(value)
-    return (
-        v.rlike("^[0-9]+$")
-        & (F.length(F.regexp_replace(v, "^0+(?=.)", "")) <= 19)
-        & (F.lpad(F.regexp_replace(v, "^0+(?=.)", ""), 19, "0") <= F.lit(MAX_LONG_TEXT))
+    digits = F.regexp_replace(v, "^0+(?=.)", "")
+    return F.coalesce(
+        v.rlike(r"^[0-9]+\z")
+        & (F.length(digits) <= 19)
+        & (F.lpad(digits, 19, "0") <= F.lit(MAX_LONG_TEXT)),
+        F.lit(False),
     )
 
 
 def is_real_mmdd(value: Column | str) -> Column:
     """Four digits ``MMdd`` naming a real calendar day (February up to the 29th)."""
     v = _col(value)
-    month = F.substring(v, 1, 2).cast("int")
-    day = F.substring(v, 3, 2).cast("int")
+    month = F.substring(v, 1, 2).try_cast("int")
+    day = F.substring(v, 3, 2).try_cast("int")
     lengths = F.array(*[F.lit(n) for n in MONTH_LENGTHS])
     return F.coalesce(
-        v.rlike("^[0-9]{4}$")
+        v.rlike(r"^[0-9]{4}\z")
         & month.between(1, 12)
         & (day >= 1)
         & (day <= F.get(lengths, F.when(month.between(1, 12), month - 1).otherwise(F.lit(0)))),

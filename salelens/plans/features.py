@@ -50,8 +50,13 @@ def pair_features(train: DataFrame, log: DataFrame, info: DataFrame) -> DataFram
     fields are null.  Pairs without log rows get null ``total_logs``,
     ``unique_item_ids`` and ``browse_days`` and 0 for the other five.
     """
+    return assemble_pair_features(train, info, pair_log_features(drop_null_rows(log)))
+
+
+def assemble_pair_features(train: DataFrame, info: DataFrame, log_features: DataFrame) -> DataFrame:
+    """Join complete train and profile rows with per-pair log features and fill the count gaps."""
     pairs = join_left_profile(drop_null_rows(train), drop_null_rows(info))
-    joined = join_left_pair(pairs, pair_log_features(drop_null_rows(log)))
+    joined = join_left_pair(pairs, log_features)
     return fill_zero(joined, ZERO_WHEN_NO_LOG).select("user_id", "merchant_id", "label", *FEATURE_COLUMNS)
 
 
@@ -117,15 +122,6 @@ def feature_summary_stats_at(spark: SparkSession, base: str) -> DataFrame:
     return feature_summary_stats(pair_features_at(spark, base))
 
 
-def write_single_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as one UTF-8 CSV part file with a header.
-
-    Fails if ``path`` exists, so a rerun after a failed run must choose a new
-    path (or the caller removes the half-written folder it made).
-    """
-    df.coalesce(1).write.option("header", True).option("encoding", "UTF-8").csv(path)
-
-
 PAIR_FEATURES_SQL = """
 WITH t AS (SELECT * FROM train_pairs WHERE user_id IS NOT NULL AND merchant_id IS NOT NULL AND label IS NOT NULL),
 i AS (SELECT * FROM user_info WHERE user_id IS NOT NULL AND age_range IS NOT NULL AND gender IS NOT NULL),

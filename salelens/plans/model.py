@@ -263,7 +263,7 @@ def repeat_buyer_model(train: DataFrame, log: DataFrame, info: DataFrame, featur
     """
     features = pair_features(train, log, info)
     if features_path:
-        from salelens.plans.features import write_single_csv
+        from salelens.sources.sinks import write_single_csv
 
         write_single_csv(features, features_path)
     sweep = cv_sweep(training_matrix(features), seed=seed)

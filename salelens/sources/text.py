@@ -89,11 +89,11 @@ def _long(c: Column) -> Column:
     return F.when(c == F.lit(""), F.lit(None).cast("long")).otherwise(c.try_cast("long"))
 
 
-def typed_log_rows(classified: DataFrame) -> DataFrame:
-    """Valid log lines typed like ``user_log``, with their ``line_id``."""
+def typed_log_rows(classified: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Valid log lines typed like ``user_log``, with their ``line_id`` (and any ``extra`` columns)."""
     f = F.col("fields")
     return classified.where((F.col("kind") == "log") & ~F.col("is_header") & F.col("reason").isNull()).select(
-        "line_id",
+        "line_id", *extra,
         _long(field(f, 1)).alias("user_id"),
         _long(field(f, 2)).alias("item_id"),
         _long(field(f, 3)).alias("cat_id"),

@@ -106,10 +106,15 @@ def write_snapshot(df: DataFrame, table: str) -> int:
 
 
 def merge_by_key(current: DataFrame | None, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``current`` whose key has no update, plus all ``updates`` (one row per key)."""
+    """Rows of ``current`` whose key has no update, plus all ``updates`` (one row per key).
+
+    Keys compare null-safely: a null key value is a key like any other.
+    """
     if current is None:
         return updates
-    return current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+    cur, upd = current.alias("_cur"), updates.select(*keys).alias("_upd")
+    cond = [F.col(f"_cur.{k}").eqNullSafe(F.col(f"_upd.{k}")) for k in keys]
+    return cur.join(upd, cond, "left_anti").select(*current.columns).unionByName(updates)
 
 
 def upsert_snapshot(spark: SparkSession, table: str, updates: DataFrame, keys: list[str]) -> DataFrame:

@@ -85,3 +85,11 @@ def test_incremental_distinct_counts_across_deliveries(spark):
     full = features.pair_features(train, both, info).collect()[0]
     assert tuple(row) == tuple(full)
     assert (row.total_logs, row.unique_item_ids, row.categories, row.browse_days) == (4, 3, 2, 2)
+
+
+def test_merge_by_key_treats_null_keys_as_keys(spark):
+    from salelens.sources.sinks import merge_by_key
+
+    cur = spark.createDataFrame([("0601", None, 1), ("0601", 2, 5)], "d string, a int, n long")
+    upd = spark.createDataFrame([("0601", None, 3)], "d string, a int, n long")
+    assert {tuple(r) for r in merge_by_key(cur, upd, ["d", "a"]).collect()} == {("0601", None, 3), ("0601", 2, 5)}

@@ -1,6 +1,7 @@
 """Equi-joins used by the jobs.
 
-No join here forces a broadcast: Catalyst broadcasts a side only when its
+Only ``restrict_to_keys`` asks for a broadcast, and only after counting the
+side it broadcasts.  Elsewhere Catalyst broadcasts a side only when its
 estimated size is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
 execution converts a sort-merge join to a broadcast join once the real
 shuffle size of a side is known to be small.  Beyond that bound the joins
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PAIR_KEYS = ["user_id", "merchant_id"]
 
@@ -39,3 +41,25 @@ def join_left_pair(pairs: DataFrame, agg: DataFrame, keys: Sequence[str] = PAIR_
 def seller_as_merchant(df: DataFrame) -> DataFrame:
     """Rename the log's ``seller_id`` to the pair tables' ``merchant_id``."""
     return df.withColumnRenamed("seller_id", "merchant_id")
+
+
+# Largest key set ``restrict_to_keys`` broadcasts: 2 million keys of two longs
+# is about 32 MB on every executor.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def restrict_to_keys(big: DataFrame, keys: DataFrame, on: Sequence[str],
+                     max_broadcast_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Keep rows of ``big`` whose key is in ``keys`` when that filter is cheap; else return ``big``.
+
+    The distinct keys are counted first (one scan of the small side).  Up to
+    ``max_broadcast_rows`` they are broadcast and applied as a map-side semi
+    join, so ``big`` is filtered without a shuffle.  Beyond that bound ``big``
+    is returned whole: the caller aggregates it with map-side partial
+    aggregation (safe for hot keys) and its later join to ``keys`` drops the
+    rest.  Use it only where the caller's result does not change either way.
+    """
+    distinct = keys.select(*on).distinct()
+    if distinct.count() > max_broadcast_rows:
+        return big
+    return big.join(F.broadcast(distinct), list(on), "left_semi")

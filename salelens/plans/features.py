@@ -6,12 +6,14 @@ Features, in output order: ``age_range``, ``gender`` (from the profile),
 ``shopping_carts``, ``purchase_times`` and ``favourite_times`` (rows per
 action).  Log features cover the whole log, sale day included.
 
-Plan: the log is aggregated once per (user, merchant) in a single
-``groupBy().agg()``, which carries all eight log features, so the log is
+Plan: when the pair list is small enough to broadcast (its distinct keys are
+counted first), the log is filtered to those pairs map-side, without a
+shuffle.  The kept log rows are aggregated once per (user, merchant) in a
+single ``groupBy().agg()`` carrying all eight log features, so the log is
 scanned once.  Spark expands the three distinct counts and aggregates them
-partially in every map task, so a hot merchant or user is collapsed before
-the shuffle.  The per-pair result has one row per key, so the following join
-to the pair list cannot be skewed.
+partially in every map task, so a hot pair, merchant or user is collapsed
+before the shuffle.  The per-pair result has one row per key, so the
+following join to the pair list cannot be skewed.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from salelens.operators.aggregates import action_count_exprs
 from salelens.operators.filters import drop_null_rows, fill_zero
-from salelens.operators.joins import PAIR_KEYS, join_left_pair, join_left_profile
+from salelens.operators.joins import PAIR_KEYS, join_left_pair, join_left_profile, restrict_to_keys
 from salelens.schemas import FEATURE_COLUMNS
 from salelens.sources import tables
 
@@ -50,7 +52,10 @@ def pair_features(train: DataFrame, log: DataFrame, info: DataFrame) -> DataFram
     fields are null.  Pairs without log rows get null ``total_logs``,
     ``unique_item_ids`` and ``browse_days`` and 0 for the other five.
     """
-    return assemble_pair_features(train, info, pair_log_features(drop_null_rows(log)))
+    complete_train = drop_null_rows(train)
+    kept = restrict_to_keys(drop_null_rows(log).withColumnRenamed("seller_id", "merchant_id"), complete_train,
+                            PAIR_KEYS).withColumnRenamed("merchant_id", "seller_id")
+    return assemble_pair_features(complete_train, info, pair_log_features(kept))
 
 
 def assemble_pair_features(train: DataFrame, info: DataFrame, log_features: DataFrame) -> DataFrame:
@@ -78,7 +83,9 @@ def scoring_features(test: DataFrame, log: DataFrame, info: DataFrame) -> DataFr
     """Features of every distinct pair to score, with every gap filled so no pair is dropped."""
     pairs = test.select(*PAIR_KEYS).distinct()
     with_profile = pairs.join(agreed_complete_profile(info), "user_id", "left")
-    joined = join_left_pair(with_profile, pair_log_features(drop_null_rows(log)))
+    kept = restrict_to_keys(drop_null_rows(log).withColumnRenamed("seller_id", "merchant_id"), pairs,
+                            PAIR_KEYS).withColumnRenamed("merchant_id", "seller_id")
+    joined = join_left_pair(with_profile, pair_log_features(kept))
     filled = joined.fillna(0, subset=LOG_FEATURES).fillna({"age_range": 0, "gender": 2})
     return filled.select("user_id", "merchant_id", *FEATURE_COLUMNS)
 

@@ -59,9 +59,19 @@ def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
 # --------------------------------------------------------------------------
 
 
-def write_log_by_day(log: DataFrame, path: str) -> None:
-    """Write the log partitioned by ``time_stamp``; days present in ``log`` replace their folders."""
-    _overwrite_partitions(log.select(*LOG_COLUMNS), path, "time_stamp")
+def write_log_by_day(log: DataFrame, path: str, tasks: int | None = None) -> None:
+    """Write the log partitioned by ``time_stamp``; days present in ``log`` replace their folders.
+
+    Rows are range-partitioned on (day, a hash of the row) into ``tasks``
+    balanced tasks first: each task writes one or a few days, so a day gets
+    few files, and a hot day (the sale day) is split across several tasks
+    instead of landing in one.  The hash keeps the split the same when a task
+    is retried.
+    """
+    n = tasks or int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = log.select(*LOG_COLUMNS).withColumn("_spread", F.xxhash64(*LOG_COLUMNS))
+    balanced = spread.repartitionByRange(n, "time_stamp", "_spread").drop("_spread")
+    _overwrite_partitions(balanced, path, "time_stamp")
 
 
 def read_log_by_day(spark: SparkSession, path: str) -> DataFrame:

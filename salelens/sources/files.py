@@ -44,8 +44,12 @@ def good_rows(df: DataFrame) -> DataFrame:
 
 
 def bad_rows(df: DataFrame) -> DataFrame:
-    """The text of lines that failed to parse."""
-    return df.where(F.col(CORRUPT).isNotNull()).select(CORRUPT)
+    """Lines that failed to parse, with their text in ``_corrupt_record``.
+
+    The parsed columns stay in the result: Spark refuses a query over a raw
+    file that reads the corrupt-record column alone.
+    """
+    return df.where(F.col(CORRUPT).isNotNull())
 
 
 def read_table_file(spark: SparkSession, path: str, name: str, fmt: str | None = None) -> DataFrame:

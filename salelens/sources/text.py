@@ -62,19 +62,25 @@ def classify_lines(raw: DataFrame) -> DataFrame:
     """Add ``kind`` ('log', 'info' or null), ``is_header``, ``fields`` and ``reason``.
 
     ``reason`` is null for valid lines and header lines.
+
+    The stripped text and its fields come out of a one-row generator: filters
+    on the parse result cannot be pushed below it, so every line is split
+    once instead of once per field check.
     """
     text = strip_one_cr(F.col("line"))
     kind = (
         F.when(F.col("file_name").startswith(LOG_PREFIX), F.lit("log"))
         .when(F.col("file_name").startswith(INFO_PREFIX), F.lit("info"))
     )
-    header = F.when(kind == "log", F.lit(USER_LOG_HEADER)).when(kind == "info", F.lit(USER_INFO_HEADER))
-    fields = split_fields(text)
-    classified = raw.select(
-        "line_id", "file_name", "line",
-        kind.alias("kind"),
-        F.coalesce(text == header, F.lit(False)).alias("is_header"),
-        fields.alias("fields"),
+    header = F.when(F.col("kind") == "log", F.lit(USER_LOG_HEADER)).when(F.col("kind") == "info", F.lit(USER_INFO_HEADER))
+    parsed = raw.select(
+        "line_id", "file_name", "line", kind.alias("kind"),
+        F.inline(F.array(F.struct(text.alias("text"), split_fields(text).alias("fields")))),
+    )
+    classified = parsed.select(
+        "line_id", "file_name", "line", "kind",
+        F.coalesce(F.col("text") == header, F.lit(False)).alias("is_header"),
+        "fields",
     )
     reason = (
         F.when(F.col("kind").isNull(), F.lit("unknown_file"))

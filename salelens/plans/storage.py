@@ -17,6 +17,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from salelens import schemas
 from salelens.operators.aggregates import action_count_exprs
 from salelens.operators.filters import drop_null_rows
+from salelens.operators.joins import restrict_to_keys
 from salelens.plans.features import assemble_pair_features
 from salelens.plans.quality import dedupe_user_info
 from salelens.session import is_local_path, local_path, path_exists, scratch_path
@@ -176,11 +178,14 @@ class PairFeatureState:
     ``counts`` holds each delivery's per-pair row and action counts;
     ``items``, ``cats`` and ``days`` hold the (pair, value) tuples first seen
     in each delivery; ``applied`` lists the deliveries whose state is complete.
+    With ``pairs`` given, only those (user_id, merchant_id) pairs are tracked
+    (when the list is small enough to broadcast; otherwise all pairs are).
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, pairs: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.pairs = pairs
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -194,15 +199,23 @@ class PairFeatureState:
             return False
         kept = drop_null_rows(log_rows.select(*LOG_COLUMNS)).select(
             "user_id", F.col("seller_id").alias("merchant_id"), "item_id", "cat_id", "time_stamp", "action_type")
+        if self.pairs is not None:
+            kept = restrict_to_keys(kept, self.pairs, ["user_id", "merchant_id"])
         counts = kept.groupBy("user_id", "merchant_id").agg(F.count(F.lit(1)).alias("total_logs"), *action_count_exprs())
-        _overwrite_partitions(counts.withColumn("delivery", F.lit(delivery)), self._path("counts"), "delivery")
+        writes = [(counts, self._path("counts"))]
         for dim, col in _DISTINCT_DIMS.items():
             new = kept.select("user_id", "merchant_id", col).distinct()
             path = self._path(dim)
             if path_exists(self.spark, path):
                 seen = self.spark.read.parquet(path).where(F.col("delivery") != delivery)
                 new = new.join(seen.select("user_id", "merchant_id", col), ["user_id", "merchant_id", col], "left_anti")
-            _overwrite_partitions(new.withColumn("delivery", F.lit(delivery)), path, "delivery")
+            writes.append((new, path))
+        # The four tables are independent: write them as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            done = [pool.submit(_overwrite_partitions, df.withColumn("delivery", F.lit(delivery)), path, "delivery")
+                    for df, path in writes]
+            for future in done:
+                future.result()
         marker = self.spark.range(1).select(F.lit(True).alias("complete"), F.lit(delivery).alias("delivery"))
         _overwrite_partitions(marker, self._path("applied"), "delivery")
         return True
@@ -230,7 +243,8 @@ def pair_features_incremental(state: PairFeatureState, train: DataFrame, info: D
 
 
 def pair_features_incremental_at(spark: SparkSession, base: str) -> DataFrame:
-    state = PairFeatureState(spark, scratch_path(spark, "pair-state"))
+    train = tables.train_pairs(spark, base)
+    state = PairFeatureState(spark, scratch_path(spark, "pair-state"), pairs=drop_null_rows(train))
     state.apply("base", tables.user_log(spark, base))
     raw = tables.raw_lines(spark, base)
     log_lines = raw.where(F.col("file_name").startswith(text.LOG_PREFIX))
@@ -240,7 +254,7 @@ def pair_features_incremental_at(spark: SparkSession, base: str) -> DataFrame:
         rows = typed.where(F.col("file_name") == name)
         state.apply(name, rows)
         state.apply(name, rows)
-    return pair_features_incremental(state, tables.train_pairs(spark, base), tables.user_info(spark, base))
+    return pair_features_incremental(state, train, tables.user_info(spark, base))
 
 
 def _combined_log_sql() -> str:

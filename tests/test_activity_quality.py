@@ -60,3 +60,19 @@ def test_dedupe_law_identical_rows(spark):
     info = spark.createDataFrame([(1, 3, 0), (1, 3, 0), (2, None, 1), (2, 4, 1), (2, 5, None)], schemas.USER_INFO)
     got = {r.user_id: (r.age_range, r.gender, r.n_rows, r.conflict) for r in quality.dedupe_user_info(info).collect()}
     assert got == {1: (3, 0, 2, False), 2: (None, 1, 3, True)}
+
+
+def test_validate_user_log_on_hand_made_rows(spark):
+    rows = [
+        (1, 10, 1, 100, 5, "0601", 0),
+        (1, 10, 1, 100, 5, "0601", 0),    # repeated row
+        (2, 11, 1, 100, None, "0230", 1),  # null brand, not a real day
+        (3, 12, 2, 200, 6, "1311", None),  # not a real day, null action
+        (4, 13, 3, 300, 7, "0401", 7),     # before the span, unknown action
+        (5, 14, 4, 300, 8, "1231", 2),     # after the span
+        (6, 10, 9, 100, 5, "0602", 2),     # item 10 with a second category
+    ]
+    log = spark.createDataFrame(rows, schemas.USER_LOG)
+    got = {r.check: r.n_rows for r in quality.validate_user_log(log).collect()}
+    assert got == {"null_brand": 1, "null_action": 1, "bad_action": 1, "bad_day": 2, "outside_span": 2,
+                   "item_conflict": 3, "repeated_row": 1}

@@ -56,3 +56,36 @@ def top_k_per_group(
         .where(F.col(rank_col) <= k)
         .withColumn(rank_col, F.col(rank_col).cast("long"))
     )
+
+
+def rank_all(df: DataFrame, n_col: str = "n", key_cols: Sequence[str] = (), rank_col: str = "rank",
+             partitions: int | None = None) -> DataFrame:
+    """Number every row 1, 2, 3, ... by ``n_col`` descending, then keys ascending.
+
+    No task sees all rows: rows are range-partitioned on the order and sorted
+    within each partition, the result is checkpointed (so both uses below see
+    the same partitions), and each partition's first rank is the running sum
+    of the row counts of the partitions before it, a table of one row per
+    partition.  The keys must make the order total.
+    """
+    order = _order(n_col, key_cols)
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    placed = (
+        df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+    )
+    from salelens.session import checkpoint_root
+
+    checkpoint_root(spark)
+    placed = placed.checkpoint()
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    local = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return (
+        placed.join(F.broadcast(offsets), "_part")
+        .withColumn(rank_col, (F.col("_offset") + local + F.lit(1)).cast("long"))
+        .drop("_part", "_pos", "_offset")
+    )

@@ -63,3 +63,23 @@ def restrict_to_keys(big: DataFrame, keys: DataFrame, on: Sequence[str],
     if distinct.count() > max_broadcast_rows:
         return big
     return big.join(F.broadcast(distinct), list(on), "left_semi")
+
+
+def filter_by_key_set(rows: DataFrame, keys: DataFrame, on: Sequence[str], keep: bool,
+                      max_broadcast_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Semi (``keep=True``) or anti join of ``rows`` with a key set, without a hot-key task.
+
+    Up to ``max_broadcast_rows`` distinct keys (counted first) are broadcast,
+    so ``rows`` is filtered map-side.  Beyond that bound the join shuffles;
+    pass ``rows`` already aggregated per key (one row per key and task at
+    most), and it is checkpointed first so the optimizer cannot move the
+    join back below that aggregation and shuffle raw rows of a hot key.
+    """
+    how = "left_semi" if keep else "left_anti"
+    distinct = keys.select(*on).distinct()
+    if distinct.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(distinct), list(on), how)
+    from salelens.session import checkpoint_root
+
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint().join(distinct, list(on), how)

@@ -90,21 +90,19 @@ UNION ALL SELECT 'repeated_row', CAST(coalesce(sum(c - 1), 0) AS BIGINT) FROM co
 
 
 def _distinct_pairs_without_log(pairs: DataFrame, log: DataFrame) -> DataFrame:
-    """Distinct pairs minus the distinct pairs that have log rows.
+    """Distinct pairs with no log row for that user and merchant.
 
-    The log side is semi-joined against the (small) pair list rather than the
-    other way round, so Spark can broadcast the pair list and stream the log
-    without shuffling it when the pairs are small enough.
+    The log is first cut to the listed pairs (map-side, when the list is
+    small enough to broadcast) and reduced to its distinct pairs, so the anti
+    join sees at most one row per log pair and a hot pair cannot land in one
+    task as raw rows.
     """
+    from salelens.operators.joins import restrict_to_keys
+
     distinct_pairs = pairs.select("user_id", "merchant_id").distinct()
-    matched = (
-        log.select("user_id", F.col("seller_id").alias("merchant_id"))
-        .join(distinct_pairs, ["user_id", "merchant_id"], "left_semi")
-        .distinct()
-    )
-    return distinct_pairs.agg(F.count(F.lit(1)).alias("all")).unionByName(
-        matched.agg((-F.count(F.lit(1))).alias("all"))
-    ).agg(F.sum("all").alias("n"))
+    log_pairs = restrict_to_keys(log.select("user_id", F.col("seller_id").alias("merchant_id")), distinct_pairs,
+                                 ["user_id", "merchant_id"]).distinct()
+    return distinct_pairs.join(log_pairs, ["user_id", "merchant_id"], "left_anti").agg(F.count(F.lit(1)).alias("n"))
 
 
 def _distinct_users_without_profile(pairs: DataFrame, info: DataFrame) -> DataFrame:

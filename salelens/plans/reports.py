@@ -9,8 +9,10 @@ Plans, in short:
 
 * rankings count per key with partial aggregation (a hot merchant or item is
   collapsed in every map task), then cut with ``TakeOrderedAndProject``;
-* the young-user ranking first sums engagement per (user, merchant) so the
-  anti join against the exclusion list sees one row per pair, not per action;
+* the young-user ranking counts the exclusion list and broadcasts it when it
+  is small (rows are filtered map-side); a larger list is joined to the
+  engagement already summed per (user, merchant), so a hot user reaches the
+  shuffle as one row per task;
 * demographics dedupe buyers with a partial ``distinct`` and semi-join the
   profiles, so repeated buyer rows never multiply profile rows.
 """
@@ -29,7 +31,7 @@ from salelens.operators.filters import (
     filter_valid_profile,
     filter_young,
 )
-from salelens.operators.joins import join_anti, join_semi
+from salelens.operators.joins import filter_by_key_set, join_semi
 from salelens.operators.ranking import top_k, top_k_per_group
 from salelens.schemas import ENGAGEMENT_ACTIONS, PURCHASE, SALE_DAY
 from salelens.sources import tables
@@ -84,10 +86,8 @@ def top_merchants_young(log: DataFrame, info: DataFrame, day: str = SALE_DAY, k:
     saying age 1, 2 or 3.
     """
     per_pair = _engagement_per_user_merchant(log, day)
-    if strict:
-        kept = join_semi(per_pair, filter_young(info).select("user_id"), "user_id")
-    else:
-        kept = join_anti(per_pair, filter_not_young(info).select("user_id"), "user_id")
+    users = filter_young(info) if strict else filter_not_young(info)
+    kept = filter_by_key_set(per_pair, users, ["user_id"], keep=strict)
     return _rank_merchants(kept, k)
 
 

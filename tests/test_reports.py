@@ -102,3 +102,21 @@ def test_top_items_plan_uses_take_ordered(spark, sf001):
     plan = reports.top_items(tables.user_log(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_young_merchants_same_on_both_join_paths(spark, sf001):
+    from salelens.operators import joins
+    from salelens.sources import tables
+
+    log, info = tables.user_log(spark, sf001), tables.user_info(spark, sf001)
+    small = {tuple(r) for r in reports.top_merchants_young(log, info).collect()}
+    # A bound of 0 takes the shuffle path: checkpointed per-pair sums, then a sort-merge anti join.
+    big = {tuple(r) for r in joins.filter_by_key_set(
+        reports._engagement_per_user_merchant(log, "1111"),
+        info.where("gender IS NOT NULL AND age_range IS NOT NULL AND age_range NOT IN (1, 2, 3)"),
+        ["user_id"], keep=False, max_broadcast_rows=0).collect()}
+    per_merchant = {}
+    for _, seller, n in big:
+        per_merchant[seller] = per_merchant.get(seller, 0) + n
+    top = sorted(per_merchant.items(), key=lambda kv: (-kv[1], kv[0]))[:100]
+    assert {(i + 1, m, n) for i, (m, n) in enumerate(top)} == small

@@ -239,7 +239,7 @@ def binarize_label_at(spark: SparkSession, base: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL
+# The same results as DuckDB SQL over tables registered under their names
 # --------------------------------------------------------------------------
 
 PROJECT_COLUMNS_SQL = "SELECT user_id, item_id, cat_id, seller_id AS merchant_id, time_stamp, action_type FROM user_log"

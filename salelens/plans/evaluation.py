@@ -88,7 +88,11 @@ def select_best_size(spark: SparkSession, voters: DataFrame, sizes: Sequence[int
 
 
 def _voters_at(spark: SparkSession, base: str) -> DataFrame:
-    return stand_in_voters(training_matrix(pair_features_at(spark, base)))
+    """The stand-in votes of the training rows, checkpointed once for the several metrics that read them."""
+    from salelens.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return stand_in_voters(training_matrix(pair_features_at(spark, base))).checkpoint()
 
 
 def majority_vote_at(spark: SparkSession, base: str) -> DataFrame:

@@ -9,7 +9,7 @@ from salelens.plans import activity, quality
 from salelens.sources import tables
 from tests.conftest import assert_same_rows, duck_rows
 
-ORACLE_CASES = [
+SQL_CASES = [
     (activity.daily_action_counts_at, activity.DAILY_ACTION_COUNTS_SQL),
     (activity.merchant_funnel_at, activity.MERCHANT_FUNNEL_SQL),
     (activity.sale_day_lift_by_merchant_at, activity.SALE_DAY_LIFT_SQL),
@@ -28,9 +28,9 @@ ORACLE_CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_CASES, ids=[c[0].__name__ for c in ORACLE_CASES])
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_duckdb_sql(spark, request, folder, job, sql):
     base = request.getfixturevalue(folder)
     assert_same_rows(job(spark, base), duck_rows(base, sql))
 

@@ -1,4 +1,4 @@
-"""Each building block, run alone over the tables, against its reference SQL."""
+"""Each building block, run alone over the tables, against its DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_duckdb_sql(spark, request, folder, job, sql):
     base = request.getfixturevalue(folder)
     assert_same_rows(job(spark, base), duck_rows(base, sql))
 
@@ -84,3 +84,26 @@ def test_single_csv_file(spark, sf001, tmp_path):
 
 def test_log_schema_round_trip(spark, sf001):
     assert tables.user_log(spark, sf001).columns[0] == "user_id"
+
+
+def test_batch_plans_stay_in_the_jvm(spark, sf001):
+    """No batch job except the heavy-hitter summary runs Python code per row or per batch."""
+    from salelens.plans import activity, features, quality, reports, text_reports
+    from salelens.sources import text
+
+    jobs = [reports.top_items_at, reports.top_merchants_young_at, reports.buyer_demographics_at,
+            reports.buyer_demographics_sql_at, text_reports.top_items_from_text_at, text.load_user_log_text_at,
+            activity.user_activity_summary_at, activity.rolling_7day_merchant_purchases_at,
+            quality.validate_user_log_at, quality.validate_pairs_at, features.pair_features_at,
+            features.scoring_features_at]
+    for job in jobs:
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
+
+
+def test_scans_read_only_needed_columns(spark, sf001):
+    from salelens.plans import reports
+
+    plan = reports.top_items_at(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<item_id:bigint,time_stamp:string,action_type:int>" in plan
+    assert "PushedFilters: [IsNotNull(time_stamp), EqualTo(time_stamp,1111), In(action_type, [1,2,3])]" in plan

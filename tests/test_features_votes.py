@@ -11,7 +11,7 @@ from salelens.plans import evaluation, features
 from tests.conftest import assert_same_rows, duck_rows
 from tests.test_reports import GOLDEN_INFO, GOLDEN_LOG
 
-ORACLE_CASES = [
+SQL_CASES = [
     (features.pair_features_at, features.PAIR_FEATURES_SQL),
     (features.scoring_features_at, features.SCORING_FEATURES_SQL),
     (features.training_matrix_at, features.TRAINING_MATRIX_SQL),
@@ -25,9 +25,9 @@ ORACLE_CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_CASES, ids=[c[0].__name__ for c in ORACLE_CASES])
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_duckdb_sql(spark, request, folder, job, sql):
     base = request.getfixturevalue(folder)
     assert_same_rows(job(spark, base), duck_rows(base, sql))
 

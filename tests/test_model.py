@@ -14,7 +14,7 @@ def matrix(spark, sf001):
     return model._matrix_at(spark, sf001)
 
 
-def test_folds_match_reference_sql(spark, sf001):
+def test_folds_match_duckdb_sql(spark, sf001):
     assert_same_rows(model.assign_folds_at(spark, sf001), duck_rows(sf001, model.ASSIGN_FOLDS_SQL))
 
 
@@ -34,7 +34,10 @@ def test_bootstrap_laws(spark, data_root):
     distinct_out = len({(r.user_id, r.merchant_id, r.label, tuple(r.features)) for r in rows})
     assert 0.60 <= distinct_out / distinct_in <= 0.66
     again = model.bootstrap_sample(big.repartition(5), seed=7).collect()
-    key = lambda r: (r.user_id, r.merchant_id, r.label, tuple(r.features))
+
+    def key(r):
+        return (r.user_id, r.merchant_id, r.label, tuple(r.features))
+
     assert sorted(map(key, rows)) == sorted(map(key, again))
     inputs = {key(r) for r in big.collect()}
     assert all(key(r) in inputs for r in rows)

@@ -1,4 +1,4 @@
-"""Rankings and demographics against their reference SQL and the hand-made golden tables."""
+"""Rankings and demographics against their DuckDB SQL and the hand-made golden tables."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from salelens import schemas
 from salelens.plans import reports
 from tests.conftest import assert_same_rows, duck_rows
 
-ORACLE_CASES = [
+SQL_CASES = [
     (reports.top_items_at, reports.TOP_ITEMS_SQL),
     (reports.top_merchants_young_at, reports.TOP_MERCHANTS_YOUNG_SQL),
     (reports.top_merchants_young_strict_at, reports.TOP_MERCHANTS_YOUNG_STRICT_SQL),
@@ -27,9 +27,9 @@ ORACLE_CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_CASES, ids=[c[0].__name__ for c in ORACLE_CASES])
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_duckdb_sql(spark, request, folder, job, sql):
     base = request.getfixturevalue(folder)
     assert_same_rows(job(spark, base), duck_rows(base, sql))
 

@@ -82,3 +82,25 @@ def test_stage_and_snapshot_tables(spark, sf001):
     upsert_snapshot(spark, table, b, ["user_id", "merchant_id"])
     got = {tuple(r) for r in read_snapshot(spark, table).collect()}
     assert got == {(1, 2, 0.5), (1, 3, 0.9), (2, 2, 0.2)}
+
+
+def test_cli_pair_features_ingest_and_model(spark, sf001, data_root):
+    import csv
+
+    root = tempfile.mkdtemp(prefix="salelens-cli-")
+
+    def t(name: str) -> str:
+        return os.path.join(sf001, f"{name}.parquet")
+
+    cli.main(["pair-features", t("train_pairs"), t("user_log"), t("user_info"), os.path.join(root, "pf")])
+    part = glob.glob(os.path.join(root, "pf", "v=1", "part-*.csv"))
+    assert len(part) == 1
+    with open(part[0], encoding="utf-8") as f:
+        header = next(csv.reader(f))
+    assert header[:3] == ["user_id", "merchant_id", "label"] and len(header) == 13
+    cli.main(["ingest-log", t("raw_lines"), os.path.join(root, "log"), os.path.join(root, "q")])
+    assert glob.glob(os.path.join(root, "log", "delivery=*"))
+    cli.main(["repeat-buyer-model", t("train_pairs"), t("user_log"), t("user_info"), os.path.join(root, "model")])
+    best = spark.read.option("header", True).csv(os.path.join(root, "model", "v=1", "best")).collect()
+    assert len(best) == 1 and int(best[0].num_voters) in range(3, 16, 2)
+    assert spark.read.parquet(os.path.join(root, "model", "v=1", "sweep")).count() == 7

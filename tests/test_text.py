@@ -10,7 +10,7 @@ from salelens.plans import text_reports
 from salelens.sources import tables, text
 from tests.conftest import assert_same_rows, duck_rows
 
-ORACLE_CASES = [
+SQL_CASES = [
     (text.load_user_log_text_at, text.LOAD_USER_LOG_TEXT_SQL),
     (text.load_user_info_text_at, text.LOAD_USER_INFO_TEXT_SQL),
     (text.quarantine_raw_lines_at, text.QUARANTINE_RAW_LINES_SQL),
@@ -20,9 +20,9 @@ ORACLE_CASES = [
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_CASES, ids=[c[0].__name__ for c in ORACLE_CASES])
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, job, sql):
+def test_matches_duckdb_sql(spark, request, folder, job, sql):
     base = request.getfixturevalue(folder)
     assert_same_rows(job(spark, base), duck_rows(base, sql))
 

@@ -113,13 +113,18 @@ def bootstrap_sample(matrix: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def stable_training_rows(spark: SparkSession, matrix: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Write the rows, partitioned and sorted by their ids, to the shared folder and read them back."""
+    """The rows written to the shared folder, read back in a fixed layout.
+
+    MLlib seeds its bootstrap and split sampling per partition, so the same
+    seed gives the same trees only if every partition holds the same rows in
+    the same order.  Reading files back packs them into splits by size, so
+    the rows are hash-partitioned by their ids and sorted after the read.
+    """
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = scratch_path(spark, "training-rows")
-    (matrix.repartition(n, "user_id", "merchant_id")
-     .sortWithinPartitions("user_id", "merchant_id", "label", "features")
-     .write.parquet(path))
-    return spark.read.parquet(path)
+    matrix.write.parquet(path)
+    return (spark.read.parquet(path).repartition(n, "user_id", "merchant_id")
+            .sortWithinPartitions("user_id", "merchant_id", "label", "features"))
 
 
 def with_vector(df: DataFrame) -> DataFrame:
@@ -313,7 +318,7 @@ TUNING_GRID = {
 
 
 def tune_forest(matrix: DataFrame, grid: dict | None = None, sizes: Sequence[int] = SWEEP_SIZES,
-                folds: int = NUM_FOLDS, seed: int = 0, parallelism: int = NUM_FOLDS) -> DataFrame:
+                folds: int = NUM_FOLDS, seed: int = 0, parallelism: int = 8) -> DataFrame:
     """Cross-validate every (depth, features per split) setting over all ensemble sizes.
 
     Returns one row per setting and size, best first (highest mean hard AUC,
@@ -323,12 +328,19 @@ def tune_forest(matrix: DataFrame, grid: dict | None = None, sizes: Sequence[int
     spark = matrix.sparkSession
     rows = stable_training_rows(spark, assign_folds(matrix, folds, FOLD_SEED))
     settings = [TreeSettings(max_depth=d, feature_subset=s) for d in grid["max_depth"] for s in grid["feature_subset"]]
-    scored = None
-    for st in settings:
-        votes = _fold_votes_all(rows, folds, max(sizes), seed, st, parallelism)
-        part = prefix_votes(votes, sizes).withColumn("max_depth", F.lit(st.max_depth)).withColumn(
+    tasks = [(st, f) for st in settings for f in range(folds)]
+
+    def fit(task):
+        st, f = task
+        return _fold_votes(rows, f, max(sizes), seed, st).withColumn("max_depth", F.lit(st.max_depth)).withColumn(
             "feature_subset", F.lit(st.feature_subset))
-        scored = part if scored is None else scored.unionByName(part)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(fit, tasks))
+    votes = parts[0]
+    for p in parts[1:]:
+        votes = votes.unionByName(p)
+    scored = prefix_votes(votes, sizes, extra=("max_depth", "feature_subset"))
     results = sweep_metrics(scored, ["max_depth", "feature_subset", "num_voters"], folds - 1)
     path = scratch_path(spark, "tune-forest")
     results.write.parquet(path)

@@ -120,3 +120,24 @@ def test_young_merchants_same_on_both_join_paths(spark, sf001):
         per_merchant[seller] = per_merchant.get(seller, 0) + n
     top = sorted(per_merchant.items(), key=lambda kv: (-kv[1], kv[0]))[:100]
     assert {(i + 1, m, n) for i, (m, n) in enumerate(top)} == small
+
+
+def test_shares_sum_to_one_per_dimension(spark, odd):
+    rows = reports.buyer_demographics_at(spark, odd).collect()
+    for dim in ("gender", "age_range"):
+        assert abs(sum(r.ratio for r in rows if r.dimension == dim) - 1.0) < 1e-9
+    n = {dim: sum(r.n for r in rows if r.dimension == dim) for dim in ("gender", "age_range")}
+    assert n["gender"] == n["age_range"]
+
+
+def test_semi_and_anti_join_partition_the_rows(spark, odd):
+    from salelens.operators import joins
+    from salelens.operators.filters import filter_engagement, filter_not_young
+    from salelens.sources import tables
+
+    log = filter_engagement(tables.user_log(spark, odd))
+    excluded = filter_not_young(tables.user_info(spark, odd)).select("user_id")
+    kept = joins.join_anti(log, excluded)
+    dropped = joins.join_semi(log, excluded)
+    assert kept.count() + dropped.count() == log.count()
+    assert kept.unionAll(dropped).exceptAll(log).count() == 0

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from salelens.functions.columns import field, split_fields, split_fields_dropping_trailing_empty
 from salelens.operators.aggregates import count_by_key, with_share_of_total
+from salelens.operators.joins import filter_by_key_set
 from salelens.operators.ranking import top_k
 from salelens.schemas import SALE_DAY
 from salelens.sources import tables
@@ -79,7 +80,7 @@ def top_merchants_young_from_text(lines: DataFrame, day: str = SALE_DAY, k: int
     counted = _counted_log_fields(lines, day, ENGAGEMENT_CODES).select(
         field(f, 1).alias("user"), field(f, 4).alias("merchant_id"))
     per_pair = counted.groupBy("user", "merchant_id").agg(F.count(F.lit(1)).alias("n"))
-    kept = per_pair.join(excluded_user_texts(lines), "user", "left_anti")
+    kept = filter_by_key_set(per_pair, excluded_user_texts(lines), ["user"], keep=False)
     counts = kept.groupBy("merchant_id").agg(F.sum("n").cast("long").alias("n"))
     return top_k(counts, k, "n", ["merchant_id"]).select("rank", "merchant_id", "n")
 

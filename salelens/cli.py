@@ -8,6 +8,8 @@ Run with ``spark-submit -m``-style invocation or plain ``python -m salelens.cli`
     python -m salelens.cli pair-features TRAIN LOG INFO OUT
     python -m salelens.cli repeat-buyer-model TRAIN LOG INFO OUT
     python -m salelens.cli score-candidates TRAIN TEST LOG INFO OUT
+    python -m salelens.cli parse-lines RAW OUT
+    python -m salelens.cli top-items-from-text TEXT OUT [--day 1111] [--k 100]
     python -m salelens.cli ingest-log RAW LOG_TABLE QUARANTINE_TABLE
 
 Inputs are Parquet tables or comma-separated files with a header (chosen by
@@ -91,26 +93,45 @@ def cmd_repeat_buyer_model(spark: SparkSession, a) -> None:
 
 
 def cmd_score_candidates(spark: SparkSession, a) -> None:
-    from salelens.plans.model import score_candidates
-    from salelens.sources.sinks import upsert_snapshot, write_single_csv
+    from salelens.plans.model import publish_scores, score_candidates
 
     scores = score_candidates(read_table_file(spark, a.train, "train_pairs"), read_table_file(spark, a.test, "test_pairs"),
                               read_table_file(spark, a.log, "user_log"), read_table_file(spark, a.info, "user_info"),
                               seed=a.seed)
     out = a.out.rstrip("/")
-    stored = upsert_snapshot(spark, f"{out}/predictions", scores, ["user_id", "merchant_id"])
-    write_single_csv(stored.select("user_id", "merchant_id", "prob"), _next_version(spark, f"{out}/submission"))
+    publish_scores(spark, scores, f"{out}/predictions", _next_version(spark, f"{out}/submission"))
+
+
+def _raw_lines(spark: SparkSession, path: str):
+    from salelens.sources.text import read_text_lines
+
+    if path.rstrip("/").endswith(".parquet"):
+        return read_table_file(spark, path, "raw_lines")
+    return read_text_lines(spark, path)
+
+
+def cmd_parse_lines(spark: SparkSession, a) -> None:
+    from salelens.sources.text import classify_lines, write_parsed
+
+    out = _next_version(spark, a.out)
+    write_parsed(classify_lines(_raw_lines(spark, a.raw)), f"{out}/rows", f"{out}/quarantine")
+
+
+def cmd_top_items_from_text(spark: SparkSession, a) -> None:
+    from salelens.plans.text_reports import read_log_text_files, top_items_from_text, unusable_log_line_counts
+    from salelens.sources.sinks import write_ranked_report, write_single_csv
+
+    lines = read_log_text_files(spark, a.text) if not a.text.rstrip("/").endswith(".parquet") \
+        else read_table_file(spark, a.text, "raw_lines")
+    out = _next_version(spark, a.out)
+    write_ranked_report(top_items_from_text(lines, a.day, a.k), f"{out}/ranking", "item_id", None)
+    write_single_csv(unusable_log_line_counts(lines, a.day), f"{out}/skipped_lines")
 
 
 def cmd_ingest_log(spark: SparkSession, a) -> None:
     from salelens.plans.storage import ingest_log_delivery
-    from salelens.sources.text import read_text_lines
 
-    if a.raw.rstrip("/").endswith(".parquet"):
-        raw = read_table_file(spark, a.raw, "raw_lines")
-    else:
-        raw = read_text_lines(spark, a.raw)
-    written = ingest_log_delivery(spark, raw, a.log_table, a.quarantine_table)
+    written = ingest_log_delivery(spark, _raw_lines(spark, a.raw), a.log_table, a.quarantine_table)
     print("ingested:", ", ".join(written) if written else "nothing new")
 
 
@@ -148,6 +169,15 @@ def build_parser() -> argparse.ArgumentParser:
     s.add_argument("--seed", type=int, default=0)
     s.set_defaults(func=cmd_score_candidates)
 
+    s = sub.add_parser("parse-lines", help="typed log and profile rows plus quarantined lines of a delivery")
+    s.add_argument("raw"), s.add_argument("out")
+    s.set_defaults(func=cmd_parse_lines)
+
+    s = sub.add_parser("top-items-from-text", help="top k sale-day items straight from raw log text lines")
+    s.add_argument("text"), s.add_argument("out")
+    s.add_argument("--day", default="1111"), s.add_argument("--k", type=int, default=100)
+    s.set_defaults(func=cmd_top_items_from_text)
+
     s = sub.add_parser("ingest-log", help="append delivered log files to a log table exactly once")
     s.add_argument("raw"), s.add_argument("log_table"), s.add_argument("quarantine_table")
     s.set_defaults(func=cmd_ingest_log)

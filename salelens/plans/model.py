@@ -377,13 +377,30 @@ def cv_sweep_at(spark: SparkSession, base: str) -> DataFrame:
 
 
 def repeat_buyer_model_at(spark: SparkSession, base: str) -> DataFrame:
+    out = scratch_path(spark, "repeat-buyer-model")
     return repeat_buyer_model(tables.train_pairs(spark, base), tables.user_log(spark, base),
-                              tables.user_info(spark, base))
+                              tables.user_info(spark, base), features_path=f"{out}/features", sweep_path=f"{out}/sweep")
+
+
+def publish_scores(spark: SparkSession, scores: DataFrame, prediction_table: str, submission_path: str) -> DataFrame:
+    """Upsert scores into a prediction table keyed by (user_id, merchant_id) and write a submission file.
+
+    The submission is one CSV file with columns user_id, merchant_id, prob.
+    Returns the new version of the prediction table.
+    """
+    from salelens.sources.sinks import upsert_snapshot, write_single_csv
+
+    stored = upsert_snapshot(spark, prediction_table, scores.select("user_id", "merchant_id", "prob"),
+                             ["user_id", "merchant_id"])
+    write_single_csv(stored, submission_path)
+    return stored
 
 
 def score_candidates_at(spark: SparkSession, base: str) -> DataFrame:
-    return score_candidates(tables.train_pairs(spark, base), tables.test_pairs(spark, base),
-                            tables.user_log(spark, base), tables.user_info(spark, base))
+    scores = score_candidates(tables.train_pairs(spark, base), tables.test_pairs(spark, base),
+                              tables.user_log(spark, base), tables.user_info(spark, base))
+    out = scratch_path(spark, "scores")
+    return publish_scores(spark, scores, f"{out}/predictions", f"{out}/submission")
 
 
 def tune_forest_at(spark: SparkSession, base: str) -> DataFrame:

@@ -104,3 +104,23 @@ def test_cli_pair_features_ingest_and_model(spark, sf001, data_root):
     best = spark.read.option("header", True).csv(os.path.join(root, "model", "v=1", "best")).collect()
     assert len(best) == 1 and int(best[0].num_voters) in range(3, 16, 2)
     assert spark.read.parquet(os.path.join(root, "model", "v=1", "sweep")).count() == 7
+
+
+def test_cli_text_commands(spark):
+    from salelens import schemas as S
+
+    root = tempfile.mkdtemp(prefix="salelens-cli-")
+    folder = os.path.join(root, "delivery")
+    os.makedirs(folder)
+    # Made-up delivery file: a header, two good lines, a short line and a junk line.
+    with open(os.path.join(folder, "user_log_001.csv"), "w", encoding="utf-8") as f:
+        f.write(S.USER_LOG_HEADER + "\n1,10,1,100,5,1111,2\n2,10,1,100,,1111,3\n3,11\nzz,,,\n")
+    cli.main(["top-items-from-text", folder, os.path.join(root, "ranked")])
+    assert _read_parts(os.path.join(root, "ranked", "v=1", "ranking")) == ["1:10,2"]
+    skipped = {r.reason: int(r.n) for r in spark.read.option("header", True)
+               .csv(os.path.join(root, "ranked", "v=1", "skipped_lines")).collect()}
+    assert skipped == {"too_few_fields": 2, "other_day": 1}
+    cli.main(["parse-lines", folder, os.path.join(root, "parsed")])
+    rows = spark.read.parquet(os.path.join(root, "parsed", "v=1", "rows", "user_log")).collect()
+    bad = spark.read.parquet(os.path.join(root, "parsed", "v=1", "quarantine")).collect()
+    assert sorted(r.user_id for r in rows) == [1, 2] and sorted(r.reason for r in bad) == ["field_count", "field_count"]

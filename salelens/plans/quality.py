@@ -89,19 +89,22 @@ UNION ALL SELECT 'repeated_row', CAST(coalesce(sum(c - 1), 0) AS BIGINT) FROM co
 # --------------------------------------------------------------------------
 
 
-def _distinct_pairs_without_log(pairs: DataFrame, log: DataFrame) -> DataFrame:
-    """Distinct pairs with no log row for that user and merchant.
+def _log_pairs_of(pairs: DataFrame, log: DataFrame) -> DataFrame:
+    """Distinct log (user, merchant) pairs among ``pairs``.
 
-    The log is first cut to the listed pairs (map-side, when the list is
-    small enough to broadcast) and reduced to its distinct pairs, so the anti
-    join sees at most one row per log pair and a hot pair cannot land in one
-    task as raw rows.
+    The log is cut to the listed pairs map-side when the list is small enough
+    to broadcast, and reduced to distinct pairs with partial aggregation, so a
+    hot pair never reaches a join as raw rows.
     """
     from salelens.operators.joins import restrict_to_keys
 
+    keys = ["user_id", "merchant_id"]
+    return restrict_to_keys(log.select("user_id", F.col("seller_id").alias("merchant_id")), pairs, keys).distinct()
+
+
+def _distinct_pairs_without_log(pairs: DataFrame, log_pairs: DataFrame) -> DataFrame:
+    """Distinct pairs with no log row for that user and merchant."""
     distinct_pairs = pairs.select("user_id", "merchant_id").distinct()
-    log_pairs = restrict_to_keys(log.select("user_id", F.col("seller_id").alias("merchant_id")), distinct_pairs,
-                                 ["user_id", "merchant_id"]).distinct()
     return distinct_pairs.join(log_pairs, ["user_id", "merchant_id"], "left_anti").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -132,13 +135,16 @@ def validate_pairs(train: DataFrame, test: DataFrame, log: DataFrame, info: Data
     def named(df: DataFrame, name: str) -> DataFrame:
         return df.select(F.lit(name).alias("check"), F.col("n").cast("long").alias("n"))
 
+    listed = train.select("user_id", "merchant_id").unionByName(test.select("user_id", "merchant_id"))
+    log_pairs = _log_pairs_of(listed, log)
+
     return (
         _stack(train_counts, ["train_null_label", "train_bad_label", "train_repeated_rows"])
         .unionByName(_stack(test_counts, ["test_repeated_rows"]))
         .unionByName(_stack(both_pairs, ["pair_in_both"]))
         .unionByName(_stack(both_users, ["user_in_both"]))
-        .unionByName(named(_distinct_pairs_without_log(train, log), "train_pair_no_log"))
-        .unionByName(named(_distinct_pairs_without_log(test, log), "test_pair_no_log"))
+        .unionByName(named(_distinct_pairs_without_log(train, log_pairs), "train_pair_no_log"))
+        .unionByName(named(_distinct_pairs_without_log(test, log_pairs), "test_pair_no_log"))
         .unionByName(named(_distinct_users_without_profile(train, info), "train_user_no_profile"))
         .unionByName(named(_distinct_users_without_profile(test, info), "test_user_no_profile"))
     )

@@ -83,26 +83,36 @@ def _uniform(seed: int, *cols: Column) -> Column:
     return F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
 
 
-def bootstrap_sample(matrix: DataFrame, seed: int = 0) -> DataFrame:
+# Copies of one identical row regenerated per task when drawing a bootstrap sample.
+BOOTSTRAP_CHUNK = 100_000
+
+
+def bootstrap_sample(matrix: DataFrame, seed: int = 0, chunk: int = BOOTSTRAP_CHUNK) -> DataFrame:
     """A sample with replacement about as large as the input (Poisson(1) copies of each row).
 
-    The number of copies of a row is drawn from a hash of the seed, the pair
-    ids and the row's rank among its identical copies, so the same seed gives
-    the same sample on any partitioning.
+    Identical rows are counted with an aggregation, split into chunks of at
+    most ``chunk`` copies that are spread over the tasks, and regenerated
+    with their copy number there, so even a group of identical rows holding a
+    large share of the input is drawn in parallel.  Each copy's number of
+    draws comes from a hash of the seed, the pair ids and the copy number, so
+    the same seed gives the same sample on any partitioning.
     """
-    from pyspark.sql import Window
-
-    occurrence = F.row_number().over(Window.partitionBy("user_id", "merchant_id", "label", "features").orderBy("user_id"))
+    cols = list(matrix.columns)
+    counted = matrix.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    chunks = counted.select(*cols, "_c", F.explode(F.sequence(F.lit(0), F.floor((F.col("_c") - 1) / chunk))).alias("_k"))
+    spread = chunks.repartition("user_id", "merchant_id", "_k")
+    first = F.col("_k") * chunk + 1
+    last = F.least(F.col("_c"), (F.col("_k") + 1) * chunk)
+    copies = spread.select(*cols, F.explode(F.sequence(first, last)).alias("_occ"))
     u = _uniform(seed, F.col("user_id"), F.col("merchant_id"), F.col("_occ"))
-    copies = F.lit(len(_poisson_one_cdf()))
-    for n, p in reversed(list(enumerate(_poisson_one_cdf()))):
-        copies = F.when(u < F.lit(p), F.lit(n)).otherwise(copies)
-    cols = [c for c in matrix.columns]
+    cdf = _poisson_one_cdf()
+    draws = F.lit(len(cdf))
+    for n, p in reversed(list(enumerate(cdf))):
+        draws = F.when(u < F.lit(p), F.lit(n)).otherwise(draws)
     return (
-        matrix.withColumn("_occ", occurrence)
-        .withColumn("_copies", copies)
-        .where(F.col("_copies") > 0)
-        .select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("_copies"))).alias("_copy"))
+        copies.withColumn("_draws", draws)
+        .where(F.col("_draws") > 0)
+        .select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("_draws"))).alias("_copy"))
         .drop("_copy")
     )
 

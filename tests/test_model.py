@@ -94,3 +94,14 @@ def test_scores_are_probabilities_and_rank_held_out_pairs(spark, sf001):
     out = scores.collect()
     assert len(out) == tables.test_pairs(spark, sf001).select("user_id", "merchant_id").distinct().count()
     assert all(0.0 <= r.prob <= 1.0 for r in out)
+
+
+def test_bootstrap_of_a_large_group_of_copies(spark):
+    # One row repeated 5,000 times plus 100 distinct rows; chunks of 700 copies spread the big group.
+    rows = [(1, 1, 1.0, [1.0] * 10)] * 5000 + [(i, 2, 0.0, [0.0] * 10) for i in range(2, 102)]
+    df = spark.createDataFrame(rows, "user_id long, merchant_id long, label double, features array<double>")
+    sample = model.bootstrap_sample(df, seed=3, chunk=700).collect()
+    big = sum(1 for r in sample if r.user_id == 1)
+    assert abs(big - 5000) <= 4 * 5000 ** 0.5
+    again = model.bootstrap_sample(df.repartition(7), seed=3, chunk=700).count()
+    assert again == len(sample)

@@ -28,34 +28,35 @@ def _stack(counts: DataFrame, names: list[str], key: str = "check", value: str =
 
 def validate_user_log(log: DataFrame, span_start: str = SPAN_START, span_end: str = SALE_DAY) -> DataFrame:
     """Rows breaking each log rule: null brand/action, bad action or day, outside the span,
-    items with conflicting merchant or category, and repeated rows."""
+    items with conflicting merchant or category, and repeated rows.
+
+    One scan: the log is first reduced to its distinct rows with their copy
+    counts (partial aggregation collapses repeats map-side), then to one row
+    per item, and every check is a sum weighted by the copy counts.
+    """
     real_day = is_real_mmdd(F.col("time_stamp"))
-    per_row = log.agg(
-        F.count_if(F.col("brand_id").isNull()).alias("null_brand"),
-        F.count_if(F.col("action_type").isNull()).alias("null_action"),
-        F.count_if(F.col("action_type").isNotNull() & ~F.col("action_type").between(0, 3)).alias("bad_action"),
-        F.count_if(~real_day).alias("bad_day"),
-        F.count_if(real_day & ((F.col("time_stamp") < span_start) | (F.col("time_stamp") > span_end))).alias("outside_span"),
-    )
-    per_item = (
-        log.groupBy("item_id")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            (F.count_distinct("seller_id") > 1).alias("seller_conflict"),
-            (F.count_distinct("cat_id") > 1).alias("cat_conflict"),
-        )
-        .agg(F.coalesce(F.sum(F.when(F.col("seller_conflict") | F.col("cat_conflict"), F.col("rows"))), F.lit(0))
-             .alias("item_conflict"))
+    copies = log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+    def weighted(cond) -> Column:
+        return F.sum(F.when(cond, F.col("copies")).otherwise(F.lit(0)))
+
+    per_item = copies.groupBy("item_id").agg(
+        F.sum("copies").alias("rows"),
+        ((F.count_distinct("seller_id") > 1) | (F.count_distinct("cat_id") > 1)).alias("conflict"),
+        weighted(F.col("brand_id").isNull()).alias("null_brand"),
+        weighted(F.col("action_type").isNull()).alias("null_action"),
+        weighted(F.col("action_type").isNotNull() & ~F.col("action_type").between(0, 3)).alias("bad_action"),
+        weighted(~real_day).alias("bad_day"),
+        weighted(real_day & ((F.col("time_stamp") < span_start) | (F.col("time_stamp") > span_end))).alias("outside_span"),
+        F.sum(F.col("copies") - 1).alias("repeated_row"),
     )
-    repeated = (
-        log.groupBy(*log.columns).agg(F.count(F.lit(1)).alias("copies"))
-        .agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("repeated_row"))
-    )
-    return (
-        _stack(per_row, ["null_brand", "null_action", "bad_action", "bad_day", "outside_span"], value="n_rows")
-        .unionByName(_stack(per_item, ["item_conflict"], value="n_rows"))
-        .unionByName(_stack(repeated, ["repeated_row"], value="n_rows"))
+    checks = ["null_brand", "null_action", "bad_action", "bad_day", "outside_span"]
+    totals = per_item.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in checks],
+        F.coalesce(F.sum(F.when(F.col("conflict"), F.col("rows"))), F.lit(0)).alias("item_conflict"),
+        F.coalesce(F.sum("repeated_row"), F.lit(0)).alias("repeated_row"),
     )
+    return _stack(totals, checks + ["item_conflict", "repeated_row"], value="n_rows")
 
 
 def validate_user_log_at(spark: SparkSession, base: str) -> DataFrame:

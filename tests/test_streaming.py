@@ -112,3 +112,15 @@ def test_log_ingest_exactly_once(spark, sf0001):
     log_lines = raw.where(F.col("file_name").startswith("user_log"))
     assert_same_rows(quarantine.select("line_id", "file_name", "reason"),
                      [tuple(r) for r in text.quarantine_raw_lines(log_lines).collect()])
+
+
+def test_streams_on_tables_with_nulls_and_repeats(spark, odd):
+    log = tables.user_log(spark, odd)
+    first = log.where(F.xxhash64(*log.columns) % 3 == 0)
+    rest = log.where(F.xxhash64(*log.columns) % 3 != 0)
+    paths = _paths()
+    got = _two_deliveries(lambda: jobs.stream_daily_action_counts(spark, paths, max_files_per_trigger=2), (first, rest), paths)
+    assert_same_rows(got, [tuple(r) for r in activity.daily_action_counts(log).drop("n_users").collect()])
+    paths = _paths()
+    got = _two_deliveries(lambda: jobs.stream_new_buyer_pairs(spark, paths, max_files_per_trigger=2), (first, rest), paths)
+    assert_same_rows(got, [tuple(r) for r in activity.new_buyer_pairs(log).collect()])

@@ -9,6 +9,9 @@ merges them by key into a ``VersionedTable`` and republishes the report.
 
 No job uses a watermark: late rows are never dropped and always count for
 their own day, at the cost of state that grows with the number of groups.
+Distinct counts keep exact sets of values seen in deduplication state and
+pass on only first sightings, so per-batch work grows with the batch, not
+with the history.
 
 ``run_until_caught_up`` processes everything that is in the source folder and
 stops (``availableNow``); calling a job again with the same checkpoint folder
@@ -25,13 +28,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salelens import schemas
-from salelens.operators.aggregates import action_count_exprs
-from salelens.operators.filters import drop_null_rows, filter_engagement, filter_not_young
+from salelens.operators.aggregates import with_share_of_total
+from salelens.operators.filters import drop_null_rows, filter_engagement, filter_not_young, filter_valid_profile
 from salelens.operators.ranking import top_k
-from salelens.plans.reports import buyer_demographics
+from salelens.plans.reports import demographic_rows
 from salelens.schemas import PURCHASE, SALE_DAY
 from salelens.sources import text
-from salelens.streaming.sinks import VersionedTable, stage_batch
+from salelens.streaming.sinks import KeyedChangelog, VersionedTable, stage_batch
 
 
 @dataclass(frozen=True)
@@ -127,17 +130,25 @@ def stream_top_merchants_young(spark: SparkSession, paths: StreamPaths, info: Da
 
 def stream_sale_day_merchant_buyers(spark: SparkSession, paths: StreamPaths, day: str = SALE_DAY,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Distinct sale-day buyers and purchase rows per merchant."""
-    pairs = paths.table(spark, "buyer_pairs")
+    """Distinct sale-day buyers and purchase rows per merchant.
+
+    A deduplication keeps the checkpointed set of (merchant, buyer) pairs
+    seen and passes on only first sightings; together with the purchase rows
+    they feed one running aggregation per merchant, so a batch touches only
+    the merchants it changed.
+    """
     merchants = paths.table(spark, "merchants")
     purchases = log_stream(spark, paths.source, max_files_per_trigger).where(
-        (F.col("time_stamp") == day) & (F.col("action_type") == PURCHASE))
-    agg = purchases.groupBy(F.col("seller_id").alias("merchant_id"), "user_id").agg(F.count(F.lit(1)).alias("n"))
+        (F.col("time_stamp") == day) & (F.col("action_type") == PURCHASE)).select(
+        F.col("seller_id").alias("merchant_id"), "user_id")
+    rows = purchases.select("merchant_id", F.lit(0).alias("new_buyer"), F.lit(1).alias("row"))
+    first_seen = purchases.dropDuplicates(["merchant_id", "user_id"]).select(
+        "merchant_id", F.lit(1).alias("new_buyer"), F.lit(0).alias("row"))
+    agg = rows.unionByName(first_seen).groupBy("merchant_id").agg(
+        F.sum("new_buyer").cast("long").alias("n_buyers"), F.sum("row").cast("long").alias("n_purchases"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = pairs.upsert(paths.staged(batch, batch_id), ["merchant_id", "user_id"], batch_id)
-        merchants.write(current.groupBy("merchant_id").agg(
-            F.count(F.lit(1)).alias("n_buyers"), F.sum("n").cast("long").alias("n_purchases")), batch_id)
+        merchants.upsert(paths.staged(batch, batch_id), ["merchant_id"], batch_id)
 
     run_until_caught_up(_updates(agg, handle), paths.checkpoint)
     return merchants.current()
@@ -145,19 +156,33 @@ def stream_sale_day_merchant_buyers(spark: SparkSession, paths: StreamPaths, day
 
 def stream_buyer_demographics(spark: SparkSession, paths: StreamPaths, info: DataFrame, day: str = SALE_DAY,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Gender and age-band shares of sale-day buyers, from a checkpointed set of buyers seen."""
-    buyers = paths.table(spark, "buyers")
+    """Gender and age-band shares of sale-day buyers, from a checkpointed set of buyers seen.
+
+    The deduplication state is the set of buyers seen; each batch passes on
+    only its new buyers, whose valid profile rows are counted per bucket and
+    added to the running counts (a table of one row per code), so a batch
+    costs O(new buyers).
+    """
+    counts = paths.table(spark, "bucket_counts")
     report = paths.table(spark, "demographics")
-    purchases = log_stream(spark, paths.source, max_files_per_trigger).where(
-        (F.col("time_stamp") == day) & (F.col("action_type") == PURCHASE))
-    agg = purchases.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    new_buyers = (
+        log_stream(spark, paths.source, max_files_per_trigger)
+        .where((F.col("time_stamp") == day) & (F.col("action_type") == PURCHASE))
+        .select("user_id").dropDuplicates(["user_id"])
+    )
+    valid = filter_valid_profile(info).select("user_id", "gender", "age_range")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        seen = buyers.upsert(paths.staged(batch, batch_id), ["user_id"], batch_id)
-        as_log = seen.select("user_id", F.lit(day).alias("time_stamp"), F.lit(PURCHASE).alias("action_type"))
-        report.write(buyer_demographics(as_log, info, day), batch_id)
-
-    run_until_caught_up(_updates(agg, handle), paths.checkpoint)
+        fresh = paths.staged(batch, batch_id)
+        added = demographic_rows(valid.join(fresh, "user_id", "left_semi")).groupBy("dimension", "bucket").agg(
+            F.count(F.lit(1)).alias("n"))
+        before = counts.before(batch_id)
+        merged = added if before is None else before.unionByName(added)
+        current = counts.write(merged.groupBy("dimension", "bucket").agg(F.sum("n").cast("long").alias("n")), batch_id)
+        report.write(with_share_of_total(current, within=["dimension"]).select("dimension", "bucket", "n", "ratio"),
+                     batch_id)
+
+    run_until_caught_up(new_buyers.writeStream.outputMode("append").foreachBatch(handle), paths.checkpoint)
     return report.current()
 
 
@@ -184,30 +209,40 @@ def stream_new_buyer_pairs(spark: SparkSession, paths: StreamPaths, day: str = S
 def stream_pair_activity(spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int | None = None) -> DataFrame:
     """The eight per-pair log features of every pair, exact across batches.
 
-    The state store keeps one row per (pair, item, category, day) with its row
-    and action counts, so distinct counts stay exact; each batch recomputes the
-    pairs it touched and upserts them into the pair table.
+    Row and action counts are running sums.  For the three distinct counts,
+    deduplications keep the checkpointed sets of (pair, item), (pair,
+    category) and (pair, day) seen and pass on only first sightings, which
+    add 1 to their pair.  All four feed one running aggregation per pair in
+    update mode, and each batch upserts only the pairs it changed into a
+    keyed changelog, so a batch costs O(changed pairs).
     """
-    tuples = paths.table(spark, "pair_tuples")
-    pairs = paths.table(spark, "pairs")
-    keys = ["user_id", "merchant_id", "item_id", "cat_id", "time_stamp"]
-    kept = drop_null_rows(log_stream(spark, paths.source, max_files_per_trigger)).withColumnRenamed(
-        "seller_id", "merchant_id")
-    agg = kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"), *action_count_exprs())
+    pairs = KeyedChangelog(spark, f"{paths.output.rstrip('/')}/pairs", ["user_id", "merchant_id"])
+    kept = drop_null_rows(log_stream(spark, paths.source, max_files_per_trigger)).select(
+        "user_id", F.col("seller_id").alias("merchant_id"), "item_id", "cat_id", "time_stamp", "action_type")
+    zero = F.lit(0)
+    actions = ["one_clicks", "shopping_carts", "purchase_times", "favourite_times"]
+
+    def tagged(df: DataFrame, rows, items, cats, days, with_actions: bool) -> DataFrame:
+        acts = [(F.col("action_type") == code).cast("int") if with_actions else zero for code in range(4)]
+        return df.select("user_id", "merchant_id", rows.alias("total_logs"), items.alias("unique_item_ids"),
+                         cats.alias("categories"), days.alias("browse_days"),
+                         *[a.alias(name) for a, name in zip(acts, actions)])
+
+    one = F.lit(1)
+    parts = [
+        tagged(kept, one, zero, zero, zero, True),
+        tagged(kept.dropDuplicates(["user_id", "merchant_id", "item_id"]), zero, one, zero, zero, False),
+        tagged(kept.dropDuplicates(["user_id", "merchant_id", "cat_id"]), zero, zero, one, zero, False),
+        tagged(kept.dropDuplicates(["user_id", "merchant_id", "time_stamp"]), zero, zero, zero, one, False),
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    features = ["total_logs", "unique_item_ids", "categories", "browse_days"] + actions
+    agg = union.groupBy("user_id", "merchant_id").agg(*[F.sum(c).cast("long").alias(c) for c in features])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = paths.staged(batch, batch_id)
-        current = tuples.upsert(batch, keys, batch_id)
-        touched = batch.select("user_id", "merchant_id").distinct()
-        fresh = (current.join(touched, ["user_id", "merchant_id"], "left_semi")
-                 .groupBy("user_id", "merchant_id").agg(
-                     F.sum("rows").cast("long").alias("total_logs"),
-                     F.count_distinct("item_id").alias("unique_item_ids"),
-                     F.count_distinct("cat_id").alias("categories"),
-                     F.count_distinct("time_stamp").alias("browse_days"),
-                     *[F.sum(c).cast("long").alias(c) for c in
-                       ["one_clicks", "shopping_carts", "purchase_times", "favourite_times"]]))
-        pairs.upsert(fresh, ["user_id", "merchant_id"], batch_id)
+        pairs.write(batch, batch_id)
 
     run_until_caught_up(_updates(agg, handle), paths.checkpoint)
     return pairs.current()

@@ -11,6 +11,7 @@ version.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salelens.sources.sinks import _list_versions, merge_by_key
 
@@ -57,3 +58,31 @@ def stage_batch(batch: DataFrame, folder: str, batch_id: int) -> DataFrame:
     path = f"{folder.rstrip('/')}/v={batch_id}"
     batch.write.mode("overwrite").parquet(path)
     return batch.sparkSession.read.parquet(path)
+
+
+class KeyedChangelog:
+    """A keyed table kept as one folder of changed rows per micro-batch.
+
+    Batch b writes only the rows of the keys it changed, to ``batch=<b>``, so
+    a batch costs O(changed keys) however large the table; a replayed batch
+    overwrites its own folder.  A key's current row is its row in the newest
+    batch folder holding it (one aggregation over the change folders).
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = keys
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        changes.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+
+    def current(self) -> DataFrame | None:
+        from salelens.session import path_exists
+
+        if not path_exists(self.spark, self.path):
+            return None
+        rows = self.spark.read.parquet(self.path)
+        values = [c for c in rows.columns if c not in self.keys and c != "batch"]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_row"))
+        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])

@@ -100,9 +100,15 @@ def write_log_by_day_at(spark: SparkSession, base: str) -> DataFrame:
 def ingest_log_delivery(spark: SparkSession, raw: DataFrame, log_table: str, quarantine_table: str) -> list[str]:
     """Append the valid lines of not-yet-ingested log files to ``log_table``.
 
-    Returns the delivered file names that were written in this run.
+    Each delivered file becomes partition ``delivery=<file>`` of the log table
+    and of the quarantine, written with dynamic partition overwrite.  A file
+    counts as ingested only once its ledger entry (``<log_table>/_ledger``) is
+    written, after both tables committed; a run stopped half-way leaves no
+    entry, and the rerun rewrites that file's partitions, so every file lands
+    exactly once.  Returns the files written in this run.
     """
-    done = set(partition_values(spark, log_table, "delivery"))
+    ledger = f"{log_table.rstrip('/')}/_ledger"
+    done = set(partition_values(spark, ledger, "delivery"))
     files = [r[0] for r in raw.where(F.col("file_name").startswith(text.LOG_PREFIX))
              .select("file_name").distinct().collect()]
     todo = sorted(f for f in files if f not in done)
@@ -114,14 +120,17 @@ def ingest_log_delivery(spark: SparkSession, raw: DataFrame, log_table: str, qua
     _overwrite_partitions(
         text.quarantined(classified).withColumn("delivery", F.col("file_name")), quarantine_table, "delivery")
     classified.unpersist()
+    entries = spark.createDataFrame([(True, f) for f in todo], "complete boolean, delivery string")
+    _overwrite_partitions(entries, ledger, "delivery")
     return todo
 
 
 def read_log_table(spark: SparkSession, base_log: DataFrame, log_table: str) -> DataFrame:
     """The base log plus every ingested delivery."""
-    if not path_exists(spark, log_table):
+    done = partition_values(spark, f"{log_table.rstrip('/')}/_ledger", "delivery")
+    if not done:
         return base_log.select(*LOG_COLUMNS)
-    delivered = spark.read.parquet(log_table).select(*LOG_COLUMNS)
+    delivered = spark.read.parquet(log_table).where(F.col("delivery").isin(done)).select(*LOG_COLUMNS)
     return base_log.select(*LOG_COLUMNS).unionByName(delivered)
 
 

@@ -93,3 +93,20 @@ def test_merge_by_key_treats_null_keys_as_keys(spark):
     cur = spark.createDataFrame([("0601", None, 1), ("0601", 2, 5)], "d string, a int, n long")
     upd = spark.createDataFrame([("0601", None, 3)], "d string, a int, n long")
     assert {tuple(r) for r in merge_by_key(cur, upd, ["d", "a"]).collect()} == {("0601", None, 3), ("0601", 2, 5)}
+
+
+def test_ingest_rerun_after_a_stop_between_tables(spark, sf0001):
+    raw = tables.raw_lines(spark, sf0001)
+    root = _fresh("ingest-stop")
+    log_table, quarantine = root + "/log", root + "/q"
+    # A run that stopped after writing the log rows but before the quarantine and the ledger.
+    classified = text.classify_lines(raw.where(F.col("file_name").startswith("user_log")))
+    partial = text.typed_log_rows(classified, extra=("file_name",)).withColumnRenamed("file_name", "delivery")
+    partial.write.partitionBy("delivery").parquet(log_table)
+    assert storage.read_log_table(spark, tables.user_log(spark, sf0001), log_table).count() == \
+        tables.user_log(spark, sf0001).count()
+    written = storage.ingest_log_delivery(spark, raw, log_table, quarantine)
+    assert written
+    final = storage.read_log_table(spark, tables.user_log(spark, sf0001), log_table)
+    assert final.count() == tables.user_log(spark, sf0001).count() + text.load_user_log_text(raw).count()
+    assert spark.read.parquet(quarantine).count() == text.quarantined(classified).count()

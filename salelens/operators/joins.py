@@ -52,32 +52,33 @@ def restrict_to_keys(big: DataFrame, keys: DataFrame, on: Sequence[str],
                      max_broadcast_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Keep rows of ``big`` whose key is in ``keys`` when that filter is cheap; else return ``big``.
 
-    The distinct keys are counted first (one scan of the small side).  Up to
-    ``max_broadcast_rows`` they are broadcast and applied as a map-side semi
-    join, so ``big`` is filtered without a shuffle.  Beyond that bound ``big``
+    The rows of ``keys`` are counted first (an upper bound on its distinct
+    keys, cheap on a table scan).  Up to ``max_broadcast_rows`` the distinct
+    keys are broadcast and applied as a map-side semi join, so ``big`` is
+    filtered without a shuffle.  Beyond that bound ``big``
     is returned whole: the caller aggregates it with map-side partial
     aggregation (safe for hot keys) and its later join to ``keys`` drops the
     rest.  Use it only where the caller's result does not change either way.
     """
-    distinct = keys.select(*on).distinct()
-    if distinct.count() > max_broadcast_rows:
+    if keys.count() > max_broadcast_rows:
         return big
-    return big.join(F.broadcast(distinct), list(on), "left_semi")
+    return big.join(F.broadcast(keys.select(*on).distinct()), list(on), "left_semi")
 
 
 def filter_by_key_set(rows: DataFrame, keys: DataFrame, on: Sequence[str], keep: bool,
                       max_broadcast_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Semi (``keep=True``) or anti join of ``rows`` with a key set, without a hot-key task.
 
-    Up to ``max_broadcast_rows`` distinct keys (counted first) are broadcast,
-    so ``rows`` is filtered map-side.  Beyond that bound the join shuffles;
+    When ``keys`` has at most ``max_broadcast_rows`` rows (counted first, an
+    upper bound on its distinct keys), the distinct keys are broadcast and
+    ``rows`` is filtered map-side.  Beyond that bound the join shuffles;
     pass ``rows`` already aggregated per key (one row per key and task at
     most), and it is checkpointed first so the optimizer cannot move the
     join back below that aggregation and shuffle raw rows of a hot key.
     """
     how = "left_semi" if keep else "left_anti"
     distinct = keys.select(*on).distinct()
-    if distinct.count() <= max_broadcast_rows:
+    if keys.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(distinct), list(on), how)
     from salelens.session import checkpoint_root
 

@@ -84,3 +84,13 @@ def filter_by_key_set(rows: DataFrame, keys: DataFrame, on: Sequence[str], keep:
 
     checkpoint_root(rows.sparkSession)
     return rows.checkpoint().join(distinct, list(on), how)
+
+
+def broadcast_if_small(keys: DataFrame, on: Sequence[str], max_broadcast_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """The distinct ``on`` keys of ``keys``, marked for broadcast when ``keys`` has at most that many rows.
+
+    Used for fixed tables joined to every micro-batch of a stream: under the
+    bound each batch is filtered map-side; above it the join shuffles.
+    """
+    distinct = keys.select(*on).distinct()
+    return F.broadcast(distinct) if keys.count() <= max_broadcast_rows else distinct

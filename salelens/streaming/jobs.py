@@ -30,6 +30,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from salelens import schemas
 from salelens.operators.aggregates import with_share_of_total
 from salelens.operators.filters import drop_null_rows, filter_engagement, filter_not_young, filter_valid_profile
+from salelens.operators.joins import broadcast_if_small
 from salelens.operators.ranking import top_k
 from salelens.plans.reports import demographic_rows
 from salelens.schemas import PURCHASE, SALE_DAY
@@ -122,7 +123,7 @@ def stream_top_items(spark: SparkSession, paths: StreamPaths, day: str = SALE_DA
 def stream_top_merchants_young(spark: SparkSession, paths: StreamPaths, info: DataFrame, day: str = SALE_DAY,
                                k: int = 100, max_files_per_trigger: int | None = None) -> DataFrame:
     """Young users' top-k sale-day merchants; profiles are a fixed table joined to each batch."""
-    excluded = filter_not_young(info).select("user_id").distinct()
+    excluded = broadcast_if_small(filter_not_young(info), ["user_id"])
     rows = filter_engagement(log_stream(spark, paths.source, max_files_per_trigger), day).join(
         excluded, "user_id", "left_anti")
     return _ranking_job(spark, paths, rows, "seller_id", "merchant_id", k)

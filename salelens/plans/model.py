@@ -274,13 +274,12 @@ def repeat_buyer_model(train: DataFrame, log: DataFrame, info: DataFrame, featur
     """Features, the size sweep and the best size with its AUC and last-fold accuracy.
 
     ``features_path`` and ``sweep_path``, when given, receive the feature table
-    (one CSV file) and the sweep results for all sizes (Parquet).
+    (CSV parts with headers, written in parallel) and the sweep results for
+    all sizes (Parquet).
     """
     features = pair_features(train, log, info)
     if features_path:
-        from salelens.sources.sinks import write_single_csv
-
-        write_single_csv(features, features_path)
+        features.write.option("header", True).option("encoding", "UTF-8").csv(features_path)
     sweep = cv_sweep(training_matrix(features), seed=seed)
     if sweep_path:
         sweep.write.parquet(sweep_path)

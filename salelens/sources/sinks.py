@@ -53,7 +53,11 @@ def write_merchant_report(ranked: DataFrame, path: str, compression: str | None
 
 
 def write_single_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as one UTF-8 CSV part file with a header; fails if ``path`` exists."""
+    """Write ``df`` as one UTF-8 CSV part file with a header; fails if ``path`` exists.
+
+    One file means one writing task: use it where a single file is the point
+    (an export or a submission), not for tables that later jobs read.
+    """
     df.repartition(1).write.option("header", True).option("encoding", "UTF-8").csv(path)
 
 

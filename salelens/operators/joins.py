@@ -73,17 +73,17 @@ def filter_by_key_set(rows: DataFrame, keys: DataFrame, on: Sequence[str], keep:
     upper bound on its distinct keys), the distinct keys are broadcast and
     ``rows`` is filtered map-side.  Beyond that bound the join shuffles;
     pass ``rows`` already aggregated per key (one row per key and task at
-    most), and it is checkpointed first so the optimizer cannot move the
-    join back below that aggregation and shuffle raw rows of a hot key.
+    most).  It is then written to the shared folder first, so the optimizer
+    cannot move the join back below that aggregation and shuffle raw rows of
+    a hot key.
     """
     how = "left_semi" if keep else "left_anti"
     distinct = keys.select(*on).distinct()
     if keys.count() <= max_broadcast_rows:
         return rows.join(F.broadcast(distinct), list(on), how)
-    from salelens.session import checkpoint_root
+    from salelens.session import materialize
 
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint().join(distinct, list(on), how)
+    return materialize(rows, "pre-aggregated-rows").join(distinct, list(on), how)
 
 
 def broadcast_if_small(keys: DataFrame, on: Sequence[str], max_broadcast_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:

@@ -63,10 +63,10 @@ def rank_all(df: DataFrame, n_col: str = "n", key_cols: Sequence[str] = (), rank
     """Number every row 1, 2, 3, ... by ``n_col`` descending, then keys ascending.
 
     No task sees all rows: rows are range-partitioned on the order and sorted
-    within each partition, the result is checkpointed (so both uses below see
-    the same partitions), and each partition's first rank is the running sum
-    of the row counts of the partitions before it, a table of one row per
-    partition.  The keys must make the order total.
+    within each partition, the placed rows are written to the shared folder
+    (so both uses below read the same positions), and each partition's first
+    rank is the running sum of the row counts of the partitions before it, a
+    table of one row per partition.  The keys must make the order total.
     """
     order = _order(n_col, key_cols)
     spark = df.sparkSession
@@ -76,10 +76,9 @@ def rank_all(df: DataFrame, n_col: str = "n", key_cols: Sequence[str] = (), rank
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
     )
-    from salelens.session import checkpoint_root
+    from salelens.session import materialize
 
-    checkpoint_root(spark)
-    placed = placed.checkpoint()
+    placed = materialize(placed, "ranked-rows")
     sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

@@ -88,11 +88,10 @@ def select_best_size(spark: SparkSession, voters: DataFrame, sizes: Sequence[int
 
 
 def _voters_at(spark: SparkSession, base: str) -> DataFrame:
-    """The stand-in votes of the training rows, checkpointed once for the several metrics that read them."""
-    from salelens.session import checkpoint_root
+    """The stand-in votes of the training rows, written once for the several metrics that read them."""
+    from salelens.session import materialize
 
-    checkpoint_root(spark)
-    return stand_in_voters(training_matrix(pair_features_at(spark, base))).checkpoint()
+    return materialize(stand_in_voters(training_matrix(pair_features_at(spark, base))), "stand-in-votes")
 
 
 def majority_vote_at(spark: SparkSession, base: str) -> DataFrame:

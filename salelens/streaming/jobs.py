@@ -207,7 +207,8 @@ def stream_new_buyer_pairs(spark: SparkSession, paths: StreamPaths, day: str = S
     return published.current()
 
 
-def stream_pair_activity(spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_pair_activity(spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int | None = None,
+                         compact_every: int = 10) -> DataFrame:
     """The eight per-pair log features of every pair, exact across batches.
 
     Row and action counts are running sums.  For the three distinct counts,
@@ -215,7 +216,9 @@ def stream_pair_activity(spark: SparkSession, paths: StreamPaths, max_files_per_
     category) and (pair, day) seen and pass on only first sightings, which
     add 1 to their pair.  All four feed one running aggregation per pair in
     update mode, and each batch upserts only the pairs it changed into a
-    keyed changelog, so a batch costs O(changed pairs).
+    keyed changelog, so a batch costs O(changed pairs); every
+    ``compact_every`` batches the changelog writes a base version so that
+    reading it stays bounded.
     """
     pairs = KeyedChangelog(spark, f"{paths.output.rstrip('/')}/pairs", ["user_id", "merchant_id"])
     kept = drop_null_rows(log_stream(spark, paths.source, max_files_per_trigger)).select(
@@ -244,6 +247,8 @@ def stream_pair_activity(spark: SparkSession, paths: StreamPaths, max_files_per_
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         pairs.write(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            pairs.compact(batch_id)
 
     run_until_caught_up(_updates(agg, handle), paths.checkpoint)
     return pairs.current()

@@ -66,23 +66,40 @@ class KeyedChangelog:
     Batch b writes only the rows of the keys it changed, to ``batch=<b>``, so
     a batch costs O(changed keys) however large the table; a replayed batch
     overwrites its own folder.  A key's current row is its row in the newest
-    batch folder holding it (one aggregation over the change folders).
+    batch folder holding it.  ``compact(b)`` writes the current rows as base
+    version b (next to the change folders); readers then combine the newest
+    base with the change folders after it only.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str]):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.base = VersionedTable(spark, f"{self.path}_base")
         self.keys = keys
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         changes.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
-    def current(self) -> DataFrame | None:
+    def current(self, upto: int | None = None) -> DataFrame | None:
+        """The current row of every key, from changes up to batch ``upto`` (all when None)."""
         from salelens.session import path_exists
 
+        bases = [v for v in self.base.versions() if upto is None or v <= upto]
+        base_version = bases[-1] if bases else None
         if not path_exists(self.spark, self.path):
-            return None
+            return None if base_version is None else self.base.read(base_version)
         rows = self.spark.read.parquet(self.path)
+        if upto is not None:
+            rows = rows.where(F.col("batch") <= upto)
+        if base_version is not None:
+            rows = rows.where(F.col("batch") > base_version).unionByName(
+                self.base.read(base_version).withColumn("batch", F.lit(base_version)))
         values = [c for c in rows.columns if c not in self.keys and c != "batch"]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_row"))
         return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+    def compact(self, batch_id: int) -> None:
+        """Write the current rows up to ``batch_id`` as base version ``batch_id``."""
+        current = self.current(upto=batch_id)
+        if current is not None:
+            self.base.write(current, batch_id)

@@ -124,3 +124,23 @@ def test_streams_on_tables_with_nulls_and_repeats(spark, odd):
     paths = _paths()
     got = _two_deliveries(lambda: jobs.stream_new_buyer_pairs(spark, paths, max_files_per_trigger=2), (first, rest), paths)
     assert_same_rows(got, [tuple(r) for r in activity.new_buyer_pairs(log).collect()])
+
+
+def test_pair_activity_with_compaction(spark, log, halves):
+    paths = _paths()
+    got = _two_deliveries(lambda: jobs.stream_pair_activity(spark, paths, max_files_per_trigger=1, compact_every=2),
+                          halves, paths)
+    assert_same_rows(got, [tuple(r) for r in features.pair_log_features(log.dropna()).collect()])
+    assert os.path.isdir(os.path.join(paths.output, "pairs_base"))
+
+
+def test_changelog_keeps_the_newest_row_per_key(spark):
+    from salelens.streaming.sinks import KeyedChangelog
+
+    table = KeyedChangelog(spark, os.path.join(tempfile.mkdtemp(), "t"), ["k"])
+    table.write(spark.createDataFrame([(1, 10), (2, 20)], "k int, v int"), 0)
+    table.write(spark.createDataFrame([(2, 21)], "k int, v int"), 1)
+    table.compact(1)
+    table.write(spark.createDataFrame([(1, 12), (3, 30)], "k int, v int"), 2)
+    assert {tuple(r) for r in table.current().collect()} == {(1, 12), (2, 21), (3, 30)}
+    assert {tuple(r) for r in table.current(upto=1).collect()} == {(1, 10), (2, 21)}

@@ -187,11 +187,26 @@ def stream_buyer_demographics(spark: SparkSession, paths: StreamPaths, info: Dat
     return report.current()
 
 
+def new_buyer_pair_set(state: KeyedChangelog) -> DataFrame | None:
+    """The published new-buyer pairs: pairs whose current state has a sale-day purchase and no earlier one."""
+    current = state.current()
+    if current is None:
+        return None
+    return current.where((F.col("sale_purchases") > 0) & (F.col("earlier_purchases") == 0)).select(
+        "user_id", "merchant_id", "sale_purchases")
+
+
 def stream_new_buyer_pairs(spark: SparkSession, paths: StreamPaths, day: str = SALE_DAY,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Pairs that bought on ``day`` with no earlier purchase; a late earlier purchase withdraws the pair."""
-    state = paths.table(spark, "pair_purchases")
-    published = paths.table(spark, "new_buyer_pairs")
+                           max_files_per_trigger: int | None = None, compact_every: int = 10) -> DataFrame:
+    """Pairs that bought on ``day`` with no earlier purchase; a late earlier purchase withdraws the pair.
+
+    The running per-pair purchase counts live in the state store; each batch
+    writes only the pairs it changed to a keyed changelog, which is the
+    published pair set (``new_buyer_pair_set``): a pair joins it when its
+    first sale-day purchase arrives and leaves it when an earlier purchase
+    arrives, and a batch costs O(changed pairs).
+    """
+    state = KeyedChangelog(spark, f"{paths.output.rstrip('/')}/pair_purchases", ["user_id", "merchant_id"])
     purchases = log_stream(spark, paths.source, max_files_per_trigger).where(F.col("action_type") == PURCHASE)
     agg = purchases.groupBy("user_id", F.col("seller_id").alias("merchant_id")).agg(
         F.count_if(F.col("time_stamp") == day).alias("sale_purchases"),
@@ -199,12 +214,12 @@ def stream_new_buyer_pairs(spark: SparkSession, paths: StreamPaths, day: str = S
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = state.upsert(paths.staged(batch, batch_id), ["user_id", "merchant_id"], batch_id)
-        published.write(current.where((F.col("sale_purchases") > 0) & (F.col("earlier_purchases") == 0))
-                        .select("user_id", "merchant_id", "sale_purchases"), batch_id)
+        state.write(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            state.compact(batch_id)
 
     run_until_caught_up(_updates(agg, handle), paths.checkpoint)
-    return published.current()
+    return new_buyer_pair_set(state)
 
 
 def stream_pair_activity(spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int | None = None,

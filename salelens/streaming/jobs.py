@@ -31,7 +31,7 @@ from salelens import schemas
 from salelens.operators.aggregates import with_share_of_total
 from salelens.operators.filters import drop_null_rows, filter_engagement, filter_not_young, filter_valid_profile
 from salelens.operators.joins import broadcast_if_small
-from salelens.operators.ranking import top_k
+from salelens.operators.ranking import top_k, top_k_per_group
 from salelens.plans.reports import demographic_rows
 from salelens.schemas import PURCHASE, SALE_DAY
 from salelens.sources import text
@@ -120,6 +120,23 @@ def stream_top_items(spark: SparkSession, paths: StreamPaths, day: str = SALE_DA
     return _ranking_job(spark, paths, rows, "item_id", "item_id", k)
 
 
+def stream_top_items_by_action(spark: SparkSession, paths: StreamPaths, day: str = SALE_DAY, k: int = 100,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """For each of cart, purchase and favourite, the top-k sale-day items, republished after each batch."""
+    counts = paths.table(spark, "counts")
+    ranking = paths.table(spark, "ranking")
+    rows = filter_engagement(log_stream(spark, paths.source, max_files_per_trigger), day)
+    agg = rows.groupBy("action_type", "item_id").agg(F.count(F.lit(1)).alias("n"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        current = counts.upsert(paths.staged(batch, batch_id), ["action_type", "item_id"], batch_id)
+        ranked = top_k_per_group(current, ["action_type"], k, "n", ["item_id"])
+        ranking.write(ranked.select("action_type", "rank", "item_id", "n"), batch_id)
+
+    run_until_caught_up(_updates(agg, handle), paths.checkpoint)
+    return ranking.current()
+
+
 def stream_top_merchants_young(spark: SparkSession, paths: StreamPaths, info: DataFrame, day: str = SALE_DAY,
                                k: int = 100, max_files_per_trigger: int | None = None) -> DataFrame:
     """Young users' top-k sale-day merchants; profiles are a fixed table joined to each batch."""

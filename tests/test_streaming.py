@@ -144,3 +144,9 @@ def test_changelog_keeps_the_newest_row_per_key(spark):
     table.write(spark.createDataFrame([(1, 12), (3, 30)], "k int, v int"), 2)
     assert {tuple(r) for r in table.current().collect()} == {(1, 12), (2, 21), (3, 30)}
     assert {tuple(r) for r in table.current(upto=1).collect()} == {(1, 10), (2, 21)}
+
+
+def test_top_items_by_action_across_restart(spark, log, halves):
+    paths = _paths()
+    got = _two_deliveries(lambda: jobs.stream_top_items_by_action(spark, paths, max_files_per_trigger=2), halves, paths)
+    assert_same_rows(got, [tuple(r) for r in reports.top_items_by_action(log).collect()])

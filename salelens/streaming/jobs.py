@@ -137,6 +137,23 @@ def stream_top_items_by_action(spark: SparkSession, paths: StreamPaths, day: str
     return ranking.current()
 
 
+def stream_merchant_daily_rank(spark: SparkSession, paths: StreamPaths, k: int = 10,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """For every day, the k merchants with the most purchase rows; late rows update their own day."""
+    counts = paths.table(spark, "counts")
+    ranking = paths.table(spark, "ranking")
+    rows = log_stream(spark, paths.source, max_files_per_trigger).where(F.col("action_type") == PURCHASE)
+    agg = rows.groupBy("time_stamp", F.col("seller_id").alias("merchant_id")).agg(F.count(F.lit(1)).alias("n"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        current = counts.upsert(paths.staged(batch, batch_id), ["time_stamp", "merchant_id"], batch_id)
+        ranked = top_k_per_group(current, ["time_stamp"], k, "n", ["merchant_id"])
+        ranking.write(ranked.select("time_stamp", "rank", "merchant_id", "n"), batch_id)
+
+    run_until_caught_up(_updates(agg, handle), paths.checkpoint)
+    return ranking.current()
+
+
 def stream_top_merchants_young(spark: SparkSession, paths: StreamPaths, info: DataFrame, day: str = SALE_DAY,
                                k: int = 100, max_files_per_trigger: int | None = None) -> DataFrame:
     """Young users' top-k sale-day merchants; profiles are a fixed table joined to each batch."""

@@ -150,3 +150,9 @@ def test_top_items_by_action_across_restart(spark, log, halves):
     paths = _paths()
     got = _two_deliveries(lambda: jobs.stream_top_items_by_action(spark, paths, max_files_per_trigger=2), halves, paths)
     assert_same_rows(got, [tuple(r) for r in reports.top_items_by_action(log).collect()])
+
+
+def test_merchant_daily_rank_with_late_rows(spark, log, halves):
+    paths = _paths()
+    got = _two_deliveries(lambda: jobs.stream_merchant_daily_rank(spark, paths, max_files_per_trigger=2), halves, paths)
+    assert_same_rows(got, [tuple(r) for r in reports.merchant_daily_rank(log).collect()])

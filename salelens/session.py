@@ -4,17 +4,18 @@
 session themselves, they take the caller's.  ``scratch_path`` hands out fresh
 folders under the cluster's shared checkpoint folder (``spark.checkpoint.dir``)
 so intermediate tables and streaming checkpoints survive the loss of an
-executor.  Only when that setting is unset (a laptop or a test run) does it
-pick a local folder of its own.
+executor.  Only when that setting is unset in a local session (a laptop or a
+test run) does it pick a local folder of its own.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every job benefits from: adaptive execution re-plans joins and
 # partition counts from real shuffle sizes and splits skewed partitions.
@@ -44,20 +45,64 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, choosing a local one only if none is set."""
+    """Return the shared checkpoint folder (``spark.checkpoint.dir``).
+
+    Where it is unset, a local session gets a temporary folder of its own; a
+    cluster session stops with an error, because its executors could not share
+    such a folder.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="salelens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+# Scratch folders handed out by this process: the only ones it may remove.
+_OWN_SCRATCH: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder (not created)."""
-    return f"{checkpoint_root(spark)}/salelens-work/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/salelens-work/{name}-{uuid.uuid4().hex[:12]}"
+    _OWN_SCRATCH.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a finished scratch folder; any path that ``scratch_path`` did not hand out is refused."""
+    if path not in _OWN_SCRATCH:
+        raise ValueError(f"not a scratch folder of this process: {path}")
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    _OWN_SCRATCH.discard(path)
+
+
+class ScratchTables:
+    """The intermediate tables of one job, written as Parquet under the shared checkpoint folder.
+
+    Writing a table and reading it back cuts the lineage, computes the plan
+    once and survives the loss of an executor.  ``drop`` removes tables that
+    no later step reads, so a job's disk use stays near that of its largest
+    step.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark, self.job = spark, job
+        self.paths: dict[str, str] = {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        self.paths[name] = scratch_path(self.spark, f"{self.job}-{name}")
+        df.write.parquet(self.paths[name])
+        return self.spark.read.schema(df.schema).parquet(self.paths[name])
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            remove_scratch(self.spark, self.paths.pop(name))
 
 
 def local_path(path: str) -> str:

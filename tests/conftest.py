@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -17,10 +16,6 @@ TABLE_NAMES = ["user_log", "user_info", "train_pairs", "test_pairs", "raw_lines"
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", shuffle_partitions=8, app="salelens-tests")
-    if not session.sparkContext.getCheckpointDir():
-        root = tempfile.mkdtemp(prefix="salelens-test-ckpt-")
-        session.sparkContext.setCheckpointDir(root)
-        session.conf.set("spark.checkpoint.dir", root)
     yield session
     session.stop()
 

@@ -8,27 +8,40 @@ machine.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
-    """Remembers the hash of each word seen, up to ``limit`` words."""
+def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The word hashes of all ``texts``, end to end, and where each text starts (plus the end of the last).
 
-    def __init__(self, limit: int = 300_000):
-        super().__init__()
-        self.limit = limit
+    Each distinct word of the array is hashed once.  ``lower`` first turns A-Z
+    into a-z.  A null text has no words.
+    """
+    texts = pc.fill_null(texts, "")
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
+    words = lists.flatten().dictionary_encode()
+    distinct = words.dictionary.to_pylist()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    used = words.indices.to_numpy()
+    starts = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+    if "" in distinct:  # before leading and after trailing white space
+        real = used != distinct.index("")
+        return hashes[used[real]], np.insert(np.cumsum(real), 0, 0)[starts]
+    return hashes[used], starts
 
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        if len(self) > self.limit:
-            self.clear()
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+def text_slices(batch: pa.RecordBatch, size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+    """Consecutive parts of a batch of about ``size`` bytes each, at least one row."""
+    rows = max(1, int(size * batch.num_rows / max(1, batch.nbytes)))
+    for start in range(0, batch.num_rows, rows):
+        yield batch.slice(start, rows)
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -28,6 +28,7 @@ exact, and long lists are split into blocks so that no task holds a whole one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salelens.llm.components import connected_components
-from salelens.llm.hashing import WordHashes, shingles
+from salelens.llm.hashing import shingles, text_slices, word_hashes
 from salelens.session import ScratchTables
 from salelens.sources.tables import table_path
 
@@ -47,25 +48,34 @@ BLOCK = 4096
 POSTING = "shingle long, doc_id long, size int, place int"
 
 
-def _words(text: str | None) -> list[bytes]:
-    return text.encode("utf-8", "replace").lower().split() if text else []
+def _texts(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[tuple]:
+    """doc_id, sorted shingle set and digest of the words of each document."""
+    for batch in batches:
+        for part in text_slices(batch):
+            hashes, starts = word_hashes(part.column(1), lower=True)
+            for doc_id, start, end in zip(part.column(0).to_pylist(), starts[:-1], starts[1:]):
+                words = hashes[start:end]
+                yield doc_id, shingles(words, k), xxhash.xxh3_128_digest(words.tobytes())
+
+
+def _chunks(rows: Iterator[tuple], size: int = 5_000) -> Iterator[list[tuple]]:
+    while part := list(islice(rows, size)):
+        yield part
 
 
 def _describe(k: int):
     """Per document the set size and a digest of its words; per task the counts of hashed shingles."""
+    names = ["doc_id", "n_shingles", "content", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = WordHashes(), np.zeros(BUCKETS, np.uint32)
-        names = ["doc_id", "n_shingles", "content", "counts"]
-        for batch in batches:
-            sizes, contents = [], []
-            for text in batch.column(1).to_pylist():
-                words = _words(text)
-                found = shingles(hashes.of(words), k)
+        counts = np.zeros(BUCKETS, np.uint32)
+        for part in _chunks(_texts(batches, k)):
+            for _, found, _ in part:
                 np.add.at(counts, (found >> SHIFT).astype(np.int64), np.uint32(1))
-                sizes.append(len(found))
-                contents.append(xxhash.xxh3_128_digest(b" ".join(words)) if words else None)
-            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), pa.nulls(len(sizes), pa.binary())], names)
+            ids, sets, contents = zip(*part)
+            sizes = [len(x) for x in sets]
+            contents = [x if n else None for x, n in zip(contents, sizes)]
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), pa.nulls(len(ids), pa.binary())], names)
         yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([counts.tobytes()], pa.binary())], names)
 
     return run
@@ -93,17 +103,14 @@ def _prefixes(k: int, percent: int, counts):
     """The rarest shingles of each document; copies within a task are taken once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, seen, rarity = WordHashes(), set(), counts.value
-        for batch in batches:
+        seen, rarity = set(), counts.value
+        for part in _chunks(_texts(batches, k)):
             out: list[tuple] = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = _words(text)
-                content = xxhash.xxh3_128_digest(b" ".join(words))
-                if doc_id is None or not words or content in seen:
+            for doc_id, found, content in part:
+                n = len(found)
+                if doc_id is None or not n or content in seen:
                     continue
                 seen.add(content)
-                found = shingles(hashes.of(words), k)
-                n = len(found)
                 keep = n - -(-percent * n // 100) + 1
                 first = np.argsort(rarity[(found >> SHIFT).astype(np.int64)], kind="stable")[:keep]
                 out.append((found[first].view(np.int64), np.full(keep, doc_id), np.full(keep, n, np.int32), np.arange(keep, dtype=np.int32)))
@@ -208,13 +215,11 @@ def _remaining_pairs(postings: DataFrame, labels: DataFrame, percent: int) -> Da
 
 
 def _sets(k: int):
-    """The sorted shingle set of each document and its histogram over ``BINS`` bins."""
+    """The sorted shingle set of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            found = [shingles(hashes.of(_words(t)), k) for t in batch.column(1).to_pylist()]
-            yield pa.record_batch([batch.column(0), pa.array([x.tobytes() for x in found], pa.binary())], ["doc_id", "shingles"])
+        for part in _chunks(_texts(batches, k)):
+            yield pa.record_batch([pa.array([x[0] for x in part], pa.int64()), pa.array([x[1].tobytes() for x in part], pa.binary())], ["doc_id", "shingles"])
 
     return run
 
@@ -286,3 +291,9 @@ def link_similar(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame:
 def similar_documents_at(spark: SparkSession, base: str) -> DataFrame:
     """The near-copy component of every document of the folder ``base``."""
     return link_similar(spark.read.parquet(table_path(base, "documents")))
+
+
+def keep_one_of_similar(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame:
+    """The rows of ``docs`` that have the smallest doc_id of their component, with their own columns."""
+    dropped = link_similar(docs, k, percent).where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -13,8 +13,8 @@ shingles reaches a threshold.  The join follows the prefix-filter family
    document has are dropped at once.
 3. Documents that share a prefix shingle are candidates if their set sizes
    (length filter) and the places of the shingle in both orders (positional
-   filter) still allow the threshold.  A histogram of each whole set (suffix
-   filter) then bounds the overlap from above.
+   filter) still allow the threshold, and if the histograms of both whole sets
+   do (suffix filter).
 4. Each remaining pair is verified once, on the full sets.
 
 A group of n near copies has about n * n / 2 pairs, but its component needs
@@ -43,7 +43,9 @@ from salelens.sources.tables import table_path
 
 BUCKETS = 1 << 20
 SHIFT = np.uint64(44)
-BINS = 512
+BINS = 256
+#: Most bits of the table that tells tasks which documents' sets are needed: 32 MB.
+MOST_BITS = 1 << 28
 BLOCK = 4096
 POSTING = "shingle long, doc_id long, size int, place int"
 
@@ -64,8 +66,8 @@ def _chunks(rows: Iterator[tuple], size: int = 5_000) -> Iterator[list[tuple]]:
 
 
 def _describe(k: int):
-    """Per document the set size and a digest of its words; per task the counts of hashed shingles."""
-    names = ["doc_id", "n_shingles", "content", "counts"]
+    """Per document the set size, a digest of its words and a histogram of its set; per task the counts of hashed shingles."""
+    names = ["doc_id", "n_shingles", "content", "bins", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(BUCKETS, np.uint32)
@@ -73,10 +75,11 @@ def _describe(k: int):
             for _, found, _ in part:
                 np.add.at(counts, (found >> SHIFT).astype(np.int64), np.uint32(1))
             ids, sets, contents = zip(*part)
+            bins = [np.minimum(np.bincount((x % np.uint64(BINS)).astype(np.int64), minlength=BINS), 255).astype(np.uint8).tobytes() for x in sets]
             sizes = [len(x) for x in sets]
             contents = [x if n else None for x, n in zip(contents, sizes)]
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), pa.nulls(len(ids), pa.binary())], names)
-        yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([counts.tobytes()], pa.binary())], names)
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), pa.array(bins, pa.binary()), pa.nulls(len(ids), pa.binary())], names)
+        yield pa.record_batch([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary()), pa.array([counts.tobytes()], pa.binary())], names)
 
     return run
 
@@ -144,10 +147,12 @@ def _central_pairs(postings: DataFrame, percent: int) -> DataFrame:
     """
     level = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100.0 / percent)))
     listed = postings.withColumn("level", level)
-    centre = listed.groupBy("shingle", "level").agg(F.min(F.struct("place", "doc_id")).alias("centre")).select("shingle", "level", F.col("centre.doc_id").alias("other"))
-    near = listed.join(centre, ["shingle", "level"]).select("doc_id", "other")
-    next_level = centre.select("shingle", (F.col("level") - 1).alias("level"), F.col("other").alias("doc_id"))
-    return near.union(next_level.join(centre, ["shingle", "level"]).select("doc_id", "other"))
+    centre = listed.groupBy("shingle", "level").agg(F.min(F.struct("place", "doc_id", "size")).alias("centre"))
+    next_level = centre.select("shingle", (F.col("level") - 1).alias("level"), "centre.*")
+    pairs = listed.unionByName(next_level).join(centre, ["shingle", "level"])
+    needed = F.ceil(percent * (F.col("size") + F.col("centre.size")) / F.lit(100 + percent))
+    possible = F.least(F.col("size") - F.col("place"), F.col("centre.size") - F.col("centre.place"))
+    return pairs.where(possible >= needed).select("doc_id", F.col("centre.doc_id").alias("other"))
 
 
 def _cross_pairs(percent: int):
@@ -214,31 +219,58 @@ def _remaining_pairs(postings: DataFrame, labels: DataFrame, percent: int) -> Da
     )
 
 
-def _sets(k: int):
-    """The sorted shingle set of each document."""
+def _within_reach(percent: int):
+    """Drop pairs whose histograms show that their sets cannot overlap enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _chunks(_texts(batches, k)):
+        for batch in batches:
+            sizes = [batch.column(i).to_numpy() for i in (2, 3)]
+            bins = [np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16) for i in (4, 5)]
+            apart = np.abs(bins[0] - bins[1]).sum(axis=1)
+            needed = -(-percent * (sizes[0] + sizes[1]) // (100 + percent))
+            yield batch.select(["doc_id", "other"]).filter(pa.array(sizes[0] + sizes[1] - apart >= 2 * needed))
+
+    return run
+
+
+def _marked(ids: DataFrame) -> tuple[bytes, int]:
+    """A bitmap over hashed ``doc_id`` with at least 32 bits for each id, up to ``MOST_BITS``, and its length."""
+    size = min(MOST_BITS, max(1 << 15, 1 << (32 * ids.count()).bit_length()))
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(size))
+    rows = ids.select(bit.alias("bit")).groupBy(F.expr("bitmap_bucket_number(bit + 1)").alias("bucket")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(bit + 1))").alias("bits"))
+    marks = bytearray(size // 8)
+    for row in rows.toLocalIterator():
+        marks[(row.bucket - 1) * 4096:row.bucket * 4096] = row.bits
+    return bytes(marks), size
+
+
+def _sets(k: int, marks):
+    """The sorted shingle set of each marked document (column 2: its bit)."""
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.frombuffer(marks.value, np.uint8)
+        for batch in batches:
+            bit = batch.column(2).to_numpy()
+            yield batch.filter(pa.array(table[bit // 8] >> (bit % 8).astype(np.uint8) & 1 == 1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _chunks(_texts(wanted(batches), k)):
             yield pa.record_batch([pa.array([x[0] for x in part], pa.int64()), pa.array([x[1].tobytes() for x in part], pa.binary())], ["doc_id", "shingles"])
 
     return run
 
 
 def _verified(percent: int):
-    """The pairs whose full sets reach the threshold; a histogram bound spares most others the comparison."""
+    """The pairs whose full sets reach the threshold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep, last, x = [], None, None
+            keep = []
             for left, right in zip(batch.column(2), batch.column(3)):
-                if last is None or left != last:
-                    last, x = left, np.frombuffer(left.as_buffer(), np.uint64)
-                    bins = np.bincount((x % np.uint64(BINS)).astype(np.int64), minlength=BINS)
-                y = np.frombuffer(right.as_buffer(), np.uint64)
-                needed = -(-percent * (len(x) + len(y)) // (100 + percent))
-                apart = np.abs(bins - np.bincount((y % np.uint64(BINS)).astype(np.int64), minlength=BINS)).sum()
-                keep.append(len(x) + len(y) - apart >= 2 * needed and len(np.intersect1d(x, y, assume_unique=True)) >= needed)
-            yield pa.record_batch([batch.column(0), batch.column(1)], ["doc_id", "other"]).filter(pa.array(keep, pa.bool_()))
+                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
+                common = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
+                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+            yield batch.select(["doc_id", "other"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
@@ -257,9 +289,10 @@ def link_similar(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame:
     spark = docs.sparkSession
     tables = ScratchTables(spark, "similar")
     docs = docs.select("doc_id", "text")
-    described = tables.write(docs.mapInArrow(_describe(k), "doc_id long, n_shingles long, content binary, counts binary"), "described")
+    described = tables.write(docs.mapInArrow(_describe(k), "doc_id long, n_shingles long, content binary, bins binary, counts binary"), "described")
     counts = spark.sparkContext.broadcast(_bucket_counts(described))
-    contents = described.where("counts IS NULL").drop("counts")
+    histograms = described.where("counts IS NULL AND n_shingles > 0").select("doc_id", "n_shingles", "bins")
+    contents = described.where("counts IS NULL").select("doc_id", "n_shingles", "content")
     classes = tables.write(contents.where("content IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")), "classes")
     copies = contents.join(classes.where("copies > 1"), "content").where("doc_id != first_id").select("doc_id", "first_id").distinct()
 
@@ -272,11 +305,14 @@ def link_similar(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame:
     tables.drop("shared")
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = tables.write(pairs.where("doc_id != other").select(F.least("doc_id", "other").alias("doc_id"), F.greatest("doc_id", "other").alias("other")).distinct(), f"pairs-{name}")
-        involved = pairs.select("doc_id").union(pairs.select("other")).distinct()
-        sets = tables.write(docs.join(involved, "doc_id", "left_semi").mapInArrow(_sets(k), "doc_id long, shingles binary"), f"sets-{name}")
+        pairs = pairs.where("doc_id != other").select(F.least("doc_id", "other").alias("doc_id"), F.greatest("doc_id", "other").alias("other")).distinct()
+        sized = pairs.join(histograms, "doc_id").join(histograms.select(F.col("doc_id").alias("other"), F.col("n_shingles").alias("size"), F.col("bins").alias("others")), "other")
+        pairs = tables.write(sized.select("doc_id", "other", "n_shingles", "size", "bins", "others").mapInArrow(_within_reach(percent), "doc_id long, other long"), f"pairs-{name}")
+        marks, size = _marked(pairs.select("doc_id").union(pairs.select("other")).distinct())
+        marked = docs.where("doc_id IS NOT NULL").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(size)).alias("bit"))
+        sets = tables.write(marked.mapInArrow(_sets(k, spark.sparkContext.broadcast(marks)), "doc_id long, shingles binary"), f"sets-{name}")
         both = pairs.join(sets, "doc_id").join(sets.select(F.col("doc_id").alias("other"), F.col("shingles").alias("others")), "other").select("doc_id", "other", "shingles", "others")
-        links = tables.write(both.mapInArrow(_verified(percent), "doc_id long, other long"), f"links-{name}")
+        links = tables.write(both.mapInArrow(_verified(percent), "doc_id long, other long").distinct(), f"links-{name}")
         tables.drop(f"pairs-{name}", f"sets-{name}")
         return links
 

@@ -42,9 +42,9 @@ def get_session(app: str = "salelens") -> SparkSession:
 
 
 def _next_version(spark: SparkSession, out: str) -> str:
-    from salelens.sources.sinks import latest_version
+    from salelens.sources.sinks import next_version
 
-    return f"{out.rstrip('/')}/v={(latest_version(spark, out) or 0) + 1}"
+    return f"{out.rstrip('/')}/v={next_version(spark, out)}"
 
 
 def cmd_top_items(spark: SparkSession, a) -> None:

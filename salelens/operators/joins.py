@@ -50,19 +50,14 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 def restrict_to_keys(big: DataFrame, keys: DataFrame, on: Sequence[str],
                      max_broadcast_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Keep rows of ``big`` whose key is in ``keys`` when that filter is cheap; else return ``big``.
-
-    The rows of ``keys`` are counted first (an upper bound on its distinct
-    keys, cheap on a table scan).  Up to ``max_broadcast_rows`` the distinct
-    keys are broadcast and applied as a map-side semi join, so ``big`` is
-    filtered without a shuffle.  Beyond that bound ``big``
-    is returned whole: the caller aggregates it with map-side partial
-    aggregation (safe for hot keys) and its later join to ``keys`` drops the
-    rest.  Use it only where the caller's result does not change either way.
+    """Keep the rows of ``big`` whose key is in ``keys``, at any size.
+
+    Up to ``max_broadcast_rows`` rows of ``keys`` (counted first), the distinct
+    keys are broadcast and ``big`` is filtered without a shuffle.  Beyond that
+    the semi join shuffles, and adaptive execution splits hot keys.
     """
-    if keys.count() > max_broadcast_rows:
-        return big
-    return big.join(F.broadcast(keys.select(*on).distinct()), list(on), "left_semi")
+    distinct = keys.select(*on).distinct()
+    return big.join(F.broadcast(distinct) if keys.count() <= max_broadcast_rows else distinct, list(on), "left_semi")
 
 
 def filter_by_key_set(rows: DataFrame, keys: DataFrame, on: Sequence[str], keep: bool,

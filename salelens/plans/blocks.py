@@ -124,6 +124,11 @@ def value_counts_at(spark: SparkSession, base: str) -> DataFrame:
     return A.value_counts(tables.user_log(spark, base), "action_type")
 
 
+def union_all_at(spark: SparkSession, base: str) -> DataFrame:
+    """Labelled and unlabelled pairs in one table, repeated rows kept."""
+    return tables.train_pairs(spark, base).select("user_id", "merchant_id").union(tables.test_pairs(spark, base).select("user_id", "merchant_id"))
+
+
 def share_of_total_at(spark: SparkSession, base: str) -> DataFrame:
     """Share of log rows per action code."""
     return A.with_share_of_total(value_counts_at(spark, base))
@@ -296,6 +301,7 @@ WHERE time_stamp = '1111' AND action_type IN (1, 2, 3) GROUP BY item_id
 """
 DISTINCT_KEYS_SQL = "SELECT DISTINCT user_id FROM user_log WHERE time_stamp = '1111' AND action_type = 2"
 COUNT_ALL_SQL = "SELECT CAST(count(*) AS BIGINT) AS n FROM user_log"
+UNION_ALL_SQL = "SELECT user_id, merchant_id FROM train_pairs UNION ALL SELECT user_id, merchant_id FROM test_pairs"
 VALUE_COUNTS_SQL = "SELECT action_type, CAST(count(*) AS BIGINT) AS n FROM user_log GROUP BY action_type"
 SHARE_OF_TOTAL_SQL = """
 SELECT action_type, CAST(count(*) AS BIGINT) AS n, CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM user_log) AS ratio

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from salelens.operators import votes as V
 from salelens.plans.features import TRAINING_MATRIX_SQL, pair_features, scoring_features, training_matrix
-from salelens.session import scratch_path
+from salelens.session import materialize, scratch_path
 from salelens.sources import tables
 
 SWEEP_SIZES = tuple(range(3, 16, 2))
@@ -122,17 +122,21 @@ def bootstrap_sample(matrix: DataFrame, seed: int = 0, chunk: int = BOOTSTRAP_CH
 # --------------------------------------------------------------------------
 
 
+ROWS_PER_PARTITION = 50_000
+
+
 def stable_training_rows(spark: SparkSession, matrix: DataFrame, partitions: int | None = None) -> DataFrame:
     """The rows written to the shared folder, read back in a fixed layout.
 
     MLlib seeds its bootstrap and split sampling per partition, so the same
     seed gives the same trees only if every partition holds the same rows in
     the same order.  Reading files back packs them into splits by size, so
-    the rows are hash-partitioned by their ids and sorted after the read.
+    the rows are hash-partitioned by their ids and sorted after the read.  The
+    number of partitions follows from the row count, never from the session.
     """
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     path = scratch_path(spark, "training-rows")
     matrix.write.parquet(path)
+    n = partitions or max(8, -(-spark.read.parquet(path).count() // ROWS_PER_PARTITION))
     return (spark.read.parquet(path).repartition(n, "user_id", "merchant_id")
             .sortWithinPartitions("user_id", "merchant_id", "label", "features"))
 
@@ -394,15 +398,15 @@ def repeat_buyer_model_at(spark: SparkSession, base: str) -> DataFrame:
 def publish_scores(spark: SparkSession, scores: DataFrame, prediction_table: str, submission_path: str) -> DataFrame:
     """Upsert scores into a prediction table keyed by (user_id, merchant_id) and write a submission file.
 
-    The submission is one CSV file with columns user_id, merchant_id, prob.
-    Returns the new version of the prediction table.
+    The submission is one CSV file with columns user_id, merchant_id, prob,
+    for the pairs of this run only.  Returns those scores.
     """
     from salelens.sources.sinks import upsert_snapshot, write_single_csv
 
-    stored = upsert_snapshot(spark, prediction_table, scores.select("user_id", "merchant_id", "prob"),
-                             ["user_id", "merchant_id"])
-    write_single_csv(stored, submission_path)
-    return stored
+    scores = materialize(scores.select("user_id", "merchant_id", "prob"), "scores")
+    upsert_snapshot(spark, prediction_table, scores, ["user_id", "merchant_id"])
+    write_single_csv(scores, submission_path)
+    return scores
 
 
 def score_candidates_at(spark: SparkSession, base: str) -> DataFrame:

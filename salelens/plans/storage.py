@@ -17,11 +17,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salelens import schemas
 from salelens.operators.aggregates import action_count_exprs
@@ -29,7 +31,7 @@ from salelens.operators.filters import drop_null_rows
 from salelens.operators.joins import restrict_to_keys
 from salelens.plans.features import assemble_pair_features
 from salelens.plans.quality import dedupe_user_info
-from salelens.session import is_local_path, local_path, path_exists, scratch_path
+from salelens.session import is_local_path, local_path, scratch_path
 from salelens.sources import tables, text
 from salelens.sources.sinks import read_snapshot, upsert_snapshot, write_snapshot
 
@@ -130,7 +132,8 @@ def read_log_table(spark: SparkSession, base_log: DataFrame, log_table: str) ->
     done = partition_values(spark, f"{log_table.rstrip('/')}/_ledger", "delivery")
     if not done:
         return base_log.select(*LOG_COLUMNS)
-    delivered = spark.read.parquet(log_table).where(F.col("delivery").isin(done)).select(*LOG_COLUMNS)
+    stored = T.StructType([*schemas.USER_LOG.fields, T.StructField("delivery", T.StringType())])
+    delivered = spark.read.schema(stored).parquet(log_table).where(F.col("delivery").isin(done)).select(*LOG_COLUMNS)
     return base_log.select(*LOG_COLUMNS).unionByName(delivered)
 
 
@@ -178,23 +181,22 @@ def upsert_user_profiles_at(spark: SparkSession, base: str) -> DataFrame:
 # Incremental pair features
 # --------------------------------------------------------------------------
 
-_DISTINCT_DIMS = {"items": "item_id", "cats": "cat_id", "days": "time_stamp"}
+_DISTINCT_DIMS = {"items": ("item_id", "long"), "cats": ("cat_id", "long"), "days": ("time_stamp", "string")}
 
 
 class PairFeatureState:
-    """Per-pair log state under one folder, one partition per applied delivery.
+    """State of every (user, merchant) pair in the log, under one folder.
 
-    ``counts`` holds each delivery's per-pair row and action counts;
-    ``items``, ``cats`` and ``days`` hold the (pair, value) tuples first seen
-    in each delivery; ``applied`` lists the deliveries whose state is complete.
-    With ``pairs`` given, only those (user_id, merchant_id) pairs are tracked
-    (when the list is small enough to broadcast; otherwise all pairs are).
+    ``counts`` holds each delivery's row and action counts per pair; ``items``,
+    ``cats`` and ``days`` hold the (pair, value) tuples first seen in it.  Each
+    attempt to apply a delivery writes partitions of its own, and ``applied``
+    names the attempt that finished, so what a stopped run left behind is never
+    read.  All pairs are kept: one that is labelled later has its full history.
     """
 
-    def __init__(self, spark: SparkSession, root: str, pairs: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.pairs = pairs
 
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -202,45 +204,49 @@ class PairFeatureState:
     def applied(self) -> set[str]:
         return set(partition_values(self.spark, self._path("applied"), "delivery"))
 
+    def _finished(self, name: str, schema: str) -> DataFrame | None:
+        """Rows of a state table that finished attempts wrote; None before the first."""
+        if not self.applied():
+            return None
+        attempts = self.spark.read.schema("attempt string, delivery string").parquet(self._path("applied")).select("attempt")
+        stored = self.spark.read.schema(f"user_id long, merchant_id long, {schema}, attempt string").parquet(self._path(name))
+        return stored.join(F.broadcast(attempts), "attempt", "left_semi").drop("attempt")
+
     def apply(self, delivery: str, log_rows: DataFrame) -> bool:
         """Fold a delivery of log rows into the state; a delivery already applied is skipped."""
         if delivery in self.applied():
             return False
+        attempt = uuid.uuid4().hex
         kept = drop_null_rows(log_rows.select(*LOG_COLUMNS)).select(
             "user_id", F.col("seller_id").alias("merchant_id"), "item_id", "cat_id", "time_stamp", "action_type")
-        if self.pairs is not None:
-            kept = restrict_to_keys(kept, self.pairs, ["user_id", "merchant_id"])
         counts = kept.groupBy("user_id", "merchant_id").agg(F.count(F.lit(1)).alias("total_logs"), *action_count_exprs())
         writes = [(counts, self._path("counts"))]
-        for dim, col in _DISTINCT_DIMS.items():
+        for dim, (col, kind) in _DISTINCT_DIMS.items():
             new = kept.select("user_id", "merchant_id", col).distinct()
-            path = self._path(dim)
-            if path_exists(self.spark, path):
-                seen = self.spark.read.parquet(path).where(F.col("delivery") != delivery)
-                new = new.join(seen.select("user_id", "merchant_id", col), ["user_id", "merchant_id", col], "left_anti")
-            writes.append((new, path))
+            seen = self._finished(dim, f"{col} {kind}")
+            if seen is not None:
+                new = new.join(seen, ["user_id", "merchant_id", col], "left_anti")
+            writes.append((new, self._path(dim)))
         # The four tables are independent: write them as concurrent Spark jobs.
         with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-            done = [pool.submit(_overwrite_partitions, df.withColumn("delivery", F.lit(delivery)), path, "delivery")
+            done = [pool.submit(_overwrite_partitions, df.withColumn("attempt", F.lit(attempt)), path, "attempt")
                     for df, path in writes]
             for future in done:
                 future.result()
-        marker = self.spark.range(1).select(F.lit(True).alias("complete"), F.lit(delivery).alias("delivery"))
+        marker = self.spark.range(1).select(F.lit(attempt).alias("attempt"), F.lit(delivery).alias("delivery"))
         _overwrite_partitions(marker, self._path("applied"), "delivery")
         return True
 
     def log_features(self) -> DataFrame:
         """The eight log features of every pair seen in the applied deliveries."""
-        done = list(self.applied())
-        counts = (self.spark.read.parquet(self._path("counts")).where(F.col("delivery").isin(done))
-                  .groupBy("user_id", "merchant_id")
-                  .agg(*[F.sum(c).cast("long").alias(c) for c in
-                         ["total_logs", "one_clicks", "shopping_carts", "purchase_times", "favourite_times"]]))
+        sums = ["total_logs", "one_clicks", "shopping_carts", "purchase_times", "favourite_times"]
+        counts = self._finished("counts", ", ".join(f"{c} long" for c in sums))
+        if counts is None:
+            raise ValueError(f"no delivery has been applied to {self.root}")
+        out = counts.groupBy("user_id", "merchant_id").agg(*[F.sum(c).cast("long").alias(c) for c in sums])
         names = {"items": "unique_item_ids", "cats": "categories", "days": "browse_days"}
-        out = counts
-        for dim in _DISTINCT_DIMS:
-            n = (self.spark.read.parquet(self._path(dim)).where(F.col("delivery").isin(done))
-                 .groupBy("user_id", "merchant_id").agg(F.count(F.lit(1)).alias(names[dim])))
+        for dim, (col, kind) in _DISTINCT_DIMS.items():
+            n = self._finished(dim, f"{col} {kind}").groupBy("user_id", "merchant_id").agg(F.count(F.lit(1)).alias(names[dim]))
             out = out.join(n, ["user_id", "merchant_id"], "left")
         return out.select("user_id", "merchant_id", "total_logs", "unique_item_ids", "categories", "browse_days",
                           "one_clicks", "shopping_carts", "purchase_times", "favourite_times")
@@ -248,22 +254,26 @@ class PairFeatureState:
 
 def pair_features_incremental(state: PairFeatureState, train: DataFrame, info: DataFrame) -> DataFrame:
     """Pair features of the labelled pairs from the state's applied deliveries."""
-    return assemble_pair_features(train, info, state.log_features())
+    kept = restrict_to_keys(state.log_features(), drop_null_rows(train), ["user_id", "merchant_id"])
+    return assemble_pair_features(train, info, kept)
+
+
+def refresh_pair_features(state: PairFeatureState, train: DataFrame, info: DataFrame, table: str) -> DataFrame:
+    """Write the current features as the next version of the snapshot table ``table`` and read it back."""
+    write_snapshot(pair_features_incremental(state, train, info), table)
+    return read_snapshot(state.spark, table)
 
 
 def pair_features_incremental_at(spark: SparkSession, base: str) -> DataFrame:
-    train = tables.train_pairs(spark, base)
-    state = PairFeatureState(spark, scratch_path(spark, "pair-state"), pairs=drop_null_rows(train))
+    """Apply the stored log, then all delivered log lines (twice, to no effect), and refresh the feature table."""
+    root = scratch_path(spark, "pair-state")
+    state = PairFeatureState(spark, f"{root}/state")
     state.apply("base", tables.user_log(spark, base))
     raw = tables.raw_lines(spark, base)
-    log_lines = raw.where(F.col("file_name").startswith(text.LOG_PREFIX))
-    typed = text.typed_log_rows(text.classify_lines(log_lines), extra=("file_name",))
-    files = sorted(r[0] for r in typed.select("file_name").distinct().collect())
-    for name in files:
-        rows = typed.where(F.col("file_name") == name)
-        state.apply(name, rows)
-        state.apply(name, rows)
-    return pair_features_incremental(state, train, tables.user_info(spark, base))
+    delivered = text.typed_log_rows(text.classify_lines(raw.where(F.col("file_name").startswith(text.LOG_PREFIX))))
+    state.apply("delivered-lines", delivered)
+    state.apply("delivered-lines", delivered)
+    return refresh_pair_features(state, tables.train_pairs(spark, base), tables.user_info(spark, base), f"{root}/features")
 
 
 def _combined_log_sql() -> str:

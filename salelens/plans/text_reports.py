@@ -60,7 +60,7 @@ def unusable_log_line_counts(lines: DataFrame, day: str = SALE_DAY) -> DataFrame
 
 def read_log_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Read raw text files without a schema of fields, as (file_name, line)."""
-    return spark.read.text(path).select(
+    return spark.read.option("lineSep", "\n").text(path).select(
         F.regexp_extract(F.input_file_name(), r"([^/]+)\z", 1).alias("file_name"),
         F.col("value").alias("line"),
     )

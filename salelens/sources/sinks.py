@@ -74,12 +74,12 @@ def stage_table(df: DataFrame, path: str) -> DataFrame:
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
-def _list_versions(spark: SparkSession, table: str) -> list[int]:
+def _list_versions(spark: SparkSession, table: str, complete: bool = True) -> list[int]:
     if is_local_path(table):
         root = local_path(table)
         if not os.path.isdir(root):
             return []
-        names = [n for n in os.listdir(root) if os.path.exists(os.path.join(root, n, "_SUCCESS"))]
+        names = [n for n in os.listdir(root) if not complete or os.path.exists(os.path.join(root, n, "_SUCCESS"))]
     else:
         jvm = spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(table)
@@ -87,7 +87,7 @@ def _list_versions(spark: SparkSession, table: str) -> list[int]:
         if not fs.exists(hpath):
             return []
         names = [s.getPath().getName() for s in fs.listStatus(hpath)
-                 if fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+                 if not complete or fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
     return sorted(int(m.group(1)) for m in (_VERSION.match(n) for n in names) if m)
 
 
@@ -96,6 +96,11 @@ def latest_version(spark: SparkSession, table: str) -> int | None:
     return versions[-1] if versions else None
 
 
+def next_version(spark: SparkSession, table: str) -> int:
+    """The version after the newest folder of ``table``, even one whose write did not finish."""
+    return max(_list_versions(spark, table, complete=False), default=0) + 1
+
+
 def read_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
     """The newest complete version of a snapshot table, or None if it has none."""
     v = latest_version(spark, table)
@@ -104,8 +109,8 @@ def read_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
 
 def write_snapshot(df: DataFrame, table: str) -> int:
     """Write ``df`` as the next version of ``table``; returns the version number."""
-    v = (latest_version(df.sparkSession, table) or 0) + 1
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/v={v}")
+    v = next_version(df.sparkSession, table)
+    df.write.parquet(f"{table.rstrip('/')}/v={v}")
     return v
 
 

@@ -150,7 +150,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     Reads with an explicit one-column schema and no CSV parsing, so no line can
     fail the read.  ``line_id`` is unique and grows within each file.
     """
-    lines = spark.read.schema(TEXT_LINE_SCHEMA).text(path)
+    lines = spark.read.schema(TEXT_LINE_SCHEMA).option("lineSep", "\n").text(path)
     return lines.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.regexp_extract(F.input_file_name(), r"([^/]+)\z", 1).alias("file_name"),

@@ -105,3 +105,14 @@ def test_bootstrap_of_a_large_group_of_copies(spark):
     assert abs(big - 5000) <= 4 * 5000 ** 0.5
     again = model.bootstrap_sample(df.repartition(7), seed=3, chunk=700).count()
     assert again == len(sample)
+
+
+def test_forest_does_not_depend_on_session_settings(spark):
+    rows = [(i, i % 7, float(i % 3 == 0), [float((i * j) % 11) for j in range(1, 11)]) for i in range(200)]
+    matrix = spark.createDataFrame(rows, "user_id long, merchant_id long, label double, features array<double>")
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    for n in (before, "5"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        found.append(sorted(map(tuple, model.random_forest_predict(matrix, num_trees=3).collect())))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]

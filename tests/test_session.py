@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from salelens.operators import joins
-from salelens.session import checkpoint_root, scratch_path
+from salelens.session import ScratchTables, checkpoint_root, path_exists, remove_scratch, scratch_path
 
 
 def test_scratch_paths_live_under_the_checkpoint_folder(spark):
@@ -20,3 +22,14 @@ def test_broadcast_only_under_the_bound(spark):
     assert "broadcast" in small._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in large._jdf.queryExecution().logical().toString().lower()
     assert sorted(r.user_id for r in small.collect()) == sorted(r.user_id for r in large.collect()) == [1, 2]
+
+
+def test_only_own_scratch_folders_are_removed(spark, tmp_path):
+    tables = ScratchTables(spark, "test")
+    assert tables.write(spark.range(3), "rows").count() == 3
+    path = tables.paths["rows"]
+    tables.drop("rows")
+    assert not path_exists(spark, path)
+    with pytest.raises(ValueError):
+        remove_scratch(spark, str(tmp_path))
+    assert tmp_path.exists()

@@ -124,3 +124,12 @@ def test_cli_text_commands(spark):
     rows = spark.read.parquet(os.path.join(root, "parsed", "v=1", "rows", "user_log")).collect()
     bad = spark.read.parquet(os.path.join(root, "parsed", "v=1", "quarantine")).collect()
     assert sorted(r.user_id for r in rows) == [1, 2] and sorted(r.reason for r in bad) == ["field_count", "field_count"]
+
+
+def test_next_version_skips_a_write_that_did_not_finish(spark, tmp_path):
+    from salelens.sources.sinks import next_version, read_snapshot, write_snapshot
+
+    table = str(tmp_path / "table")
+    (tmp_path / "table" / "v=1").mkdir(parents=True)
+    assert next_version(spark, table) == 2
+    assert write_snapshot(spark.range(3), table) == 2 and read_snapshot(spark, table).count() == 3

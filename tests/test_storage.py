@@ -7,6 +7,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from salelens import schemas
 from salelens.plans import features, storage
 from salelens.sources import tables, text
@@ -110,3 +112,45 @@ def test_ingest_rerun_after_a_stop_between_tables(spark, sf0001):
     final = storage.read_log_table(spark, tables.user_log(spark, sf0001), log_table)
     assert final.count() == tables.user_log(spark, sf0001).count() + text.load_user_log_text(raw).count()
     assert spark.read.parquet(quarantine).count() == text.quarantined(classified).count()
+
+
+def test_pairs_labelled_later_keep_their_history_and_stopped_attempts_leave_no_trace(spark, monkeypatch):
+    """Made-up rows; the second delivery first stops before it is marked as applied."""
+    state = storage.PairFeatureState(spark, _fresh("state-stop"))
+    first = spark.createDataFrame([(1, 10, 1, 100, 5, "0601", 0), (2, 11, 1, 100, 5, "0601", 2)], schemas.USER_LOG)
+    second = spark.createDataFrame([(2, 12, 2, 100, 5, "0602", 3)], schemas.USER_LOG)
+    assert state.apply("a", first)
+    write = storage._overwrite_partitions
+
+    def stops_at_the_marker(df, path, column):
+        if path.endswith("applied"):
+            raise RuntimeError("stopped")
+        write(df, path, column)
+
+    monkeypatch.setattr(storage, "_overwrite_partitions", stops_at_the_marker)
+    with pytest.raises(RuntimeError):
+        state.apply("b", second)
+    monkeypatch.setattr(storage, "_overwrite_partitions", write)
+    assert state.apply("b", second)
+    info = spark.createDataFrame([(1, 2, 0), (2, 3, 1)], schemas.USER_INFO)
+    train = spark.createDataFrame([(1, 100, 1), (2, 100, 0)], schemas.TRAIN_PAIRS)
+    got = storage.refresh_pair_features(state, train, info, _fresh("features"))
+    full = features.pair_features(train, first.unionByName(second), info)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_delivery_with_only_malformed_lines(spark):
+    raw = spark.createDataFrame([(1, "user_log_001.csv", "broken"), (2, "user_log_001.csv", "1,2")], schemas.RAW_LINES)
+    root = _fresh("only-bad")
+    base = spark.createDataFrame([(1, 10, 1, 100, 5, "0601", 0)], schemas.USER_LOG)
+    assert storage.ingest_log_delivery(spark, raw, f"{root}/log", f"{root}/quarantine") == ["user_log_001.csv"]
+    assert storage.read_log_table(spark, base, f"{root}/log").count() == 1
+
+
+def test_key_filter_gives_the_same_rows_beyond_the_broadcast_bound(spark):
+    from salelens.operators.joins import restrict_to_keys
+
+    big = spark.createDataFrame([(i % 5, i) for i in range(50)], "user_id long, n int")
+    keys = spark.createDataFrame([(1,), (1,), (3,)], "user_id long")
+    few, many = (restrict_to_keys(big, keys, ["user_id"], bound) for bound in (10, 1))
+    assert sorted(few.collect()) == sorted(many.collect()) and few.count() == 20

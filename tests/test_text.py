@@ -93,3 +93,13 @@ def test_valid_lines_round_trip_to_table(spark, sf001):
     parts = (text.typed_log_rows(classified).count() + text.typed_info_rows(classified).count()
              + classified.where("is_header").count() + text.quarantined(classified).count())
     assert parts == total
+
+
+def test_a_carriage_return_stays_in_its_line(spark, tmp_path):
+    """Made-up lines; the action of the first ends in a stray carriage return, so the row does not count."""
+    from salelens.plans.text_reports import read_log_text_files, top_items_from_text
+
+    (tmp_path / "user_log_001.csv").write_bytes(b"1,10,1,100,5,1111,2\r\n1,11,1,100,5,1111,2\n")
+    lines = read_log_text_files(spark, str(tmp_path))
+    assert lines.count() == 2
+    assert [r.item_id for r in top_items_from_text(lines).collect()] in ([11], ["11"])

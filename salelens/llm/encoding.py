@@ -1,10 +1,11 @@
-"""Token ids of whole texts, with each word encoded once per task.
+"""Token ids of whole texts, with each known word looked up.
 
 The byte-pair encoders used here never merge across the places where their
 split pattern cuts a text.  A text can therefore be cut at some of those
 places, each piece encoded by the tokenizers library, and the ids put
 together: the result equals that of the whole text.  Words repeat, so most
-pieces are looked up instead of encoded.
+pieces are looked up instead of encoded; a worker process keeps the pieces it
+knows from one task to the next.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +70,7 @@ class TextEncoder(dict):
     ordinary text.
     """
 
-    def __init__(self, tokenizer_file: str, pieces: Callable[[pa.Array], pa.ListArray], lower_case: bool = False, limit: int = 800_000):
+    def __init__(self, tokenizer_file: str, pieces: Callable[[pa.Array], pa.ListArray], lower_case: bool = False, limit: int = 600_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
@@ -109,11 +111,13 @@ class TextEncoder(dict):
         return np.insert(ids, ends[1:], self.kind.type(end_id)), np.diff(ends) + 1
 
 
+@cache
 def byte_level_encoder(folder: str) -> TextEncoder:
     """Byte-level BPE with 50,257 ids; case and white space are kept."""
     return TextEncoder(f"{folder}/byte_bpe_50k.json", byte_level_pieces)
 
 
+@cache
 def word_encoder(folder: str) -> TextEncoder:
     """BPE with word ends and 49,408 ids; lower case, without white space."""
     return TextEncoder(f"{folder}/word_bpe_49k.json", spaceless_pieces, lower_case=True)

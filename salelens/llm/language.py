@@ -94,15 +94,17 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), pa.array(rows, pa.binary())], ["lang", "features"])
 
 
-def fit_language_model(known: DataFrame, max_rows: int = 4000) -> LanguageModel | None:
+def fit_language_model(known: DataFrame, max_rows: int = 4000, per_language: int = 1000) -> LanguageModel | None:
     """Fit on at most ``max_rows`` rows of ``known`` (``doc_id``, ``text``, ``lang``), spread evenly over the languages.
 
-    Rows without a text or language are left out.  None if nothing remains.
+    No language gives more than ``per_language`` rows; up to 1000, each task
+    passes on only so many, however common the language is.  Rows without a
+    text or language are left out.  None if nothing remains.
     """
     known = known.where("text IS NOT NULL AND lang IS NOT NULL")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
-        known.select("doc_id", "lang").withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= max_rows)
+        known.select("doc_id", "lang").withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= per_language)
         .orderBy("turn", "lang").limit(max_rows).select("doc_id").distinct()
     )
     sample = known.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")

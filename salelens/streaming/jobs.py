@@ -323,6 +323,6 @@ def stream_log_ingest(spark: SparkSession, paths: StreamPaths, max_files_per_tri
 
     run_until_caught_up(lines.writeStream.foreachBatch(handle), paths.checkpoint)
     parsed = text.classify_lines(spark.createDataFrame([], schemas.RAW_LINES))
-    typed = spark.read.schema(text.typed_log_rows(parsed).schema).parquet(typed_path)
-    quarantine = spark.read.schema(text.quarantined(parsed).schema).parquet(quarantine_path)
+    typed = spark.read.schema(text.typed_log_rows(parsed).schema).parquet(typed_path).drop("batch")
+    quarantine = spark.read.schema(text.quarantined(parsed).schema).parquet(quarantine_path).drop("batch")
     return typed, quarantine

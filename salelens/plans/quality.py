@@ -42,7 +42,7 @@ def validate_user_log(log: DataFrame, span_start: str = SPAN_START, span_end: st
 
     per_item = copies.groupBy("item_id").agg(
         F.sum("copies").alias("rows"),
-        ((F.count_distinct("seller_id") > 1) | (F.count_distinct("cat_id") > 1)).alias("conflict"),
+        ((F.min("seller_id") < F.max("seller_id")) | (F.min("cat_id") < F.max("cat_id"))).alias("conflict"),
         weighted(F.col("brand_id").isNull()).alias("null_brand"),
         weighted(F.col("action_type").isNull()).alias("null_action"),
         weighted(F.col("action_type").isNotNull() & ~F.col("action_type").between(0, 3)).alias("bad_action"),

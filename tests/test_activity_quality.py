@@ -18,6 +18,8 @@ SQL_CASES = [
     (activity.rolling_7day_merchant_purchases_at, activity.ROLLING_7DAY_SQL),
     (activity.first_seen_day_counts_at, activity.FIRST_SEEN_DAY_COUNTS_SQL),
     (activity.item_sale_day_conversion_at, activity.ITEM_SALE_DAY_CONVERSION_SQL),
+    (activity.presale_interest_conversion_at, activity.PRESALE_INTEREST_CONVERSION_SQL),
+    (activity.repurchase_cohorts_at, activity.REPURCHASE_COHORTS_SQL),
     (quality.validate_user_log_at, quality.VALIDATE_USER_LOG_SQL),
     (quality.validate_pairs_at, quality.VALIDATE_PAIRS_SQL),
     (quality.profile_validity_counts_at, quality.PROFILE_VALIDITY_COUNTS_SQL),
@@ -42,6 +44,14 @@ def test_rolling_window_counts_calendar_gaps(spark):
     assert got == {"0101": (1, 1), "0105": (1, 2), "0108": (1, 2), "0229": (1, 1), "0301": (1, 2)}
 
 
+def test_repurchases_by_month_since_the_first(spark):
+    # Pair (1, 7) buys again in its first month and in August, pair (2, 7) only in August, pair (3, 7) never.
+    days = [(1, "0601"), (1, "0601"), (1, "0602"), (1, "0801"), (2, "0630"), (2, "0801"), (3, "0801"), (3, "0230")]
+    log = spark.createDataFrame([(u, 1, 1, 7, 1, day, 2) for u, day in days], schemas.USER_LOG)
+    got = sorted(map(tuple, activity.repurchase_cohorts(log).collect()))
+    assert got == [("06", 0, 2, 1, 1, 0.5), ("06", 1, 2, 0, 1, 0.5), ("06", 2, 2, 2, 2, 1.0), ("08", 0, 1, 0, 0, 0.0)]
+
+
 def test_first_seen_total_is_distinct_users(spark, sf001):
     log = tables.user_log(spark, sf001)
     last = activity.first_seen_day_counts(log).orderBy("time_stamp").collect()[-1]

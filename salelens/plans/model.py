@@ -12,10 +12,10 @@ fit sees the same partitions in the same order and an executor loss
 re-reads the table instead of recomputing the feature job.
 
 Ensembles vote explicitly: every tree of a fitted forest casts a hard 0/1 vote
-and the prediction is the strict majority (a tie is negative).  The size sweep
-fits one forest of the largest size per fold and scores its first 3, 5, ...
-trees, each prefix being a bagged ensemble of that size; that is one fit per
-fold instead of one per fold and size.
+and the prediction is the strict majority (a tie is negative).  In the size
+sweep every size has trees of its own.  The trees of a forest are independent
+of each other, so one fit per fold grows the trees of all sizes together and
+shares the passes over the data.
 """
 
 from __future__ import annotations
@@ -23,11 +23,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import accumulate
 from math import exp, factorial
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salelens.operators import votes as V
@@ -123,6 +124,8 @@ def bootstrap_sample(matrix: DataFrame, seed: int = 0, chunk: int = BOOTSTRAP_CH
 
 
 ROWS_PER_PARTITION = 50_000
+# Rows that a forest is fitted on; every row is still predicted.
+MAX_FIT_ROWS = 5_000_000
 
 
 def stable_training_rows(spark: SparkSession, matrix: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -154,9 +157,16 @@ def forest_estimator(num_trees: int, seed: int, settings: TreeSettings = DEFAULT
     )
 
 
+def at_most(rows: DataFrame, max_rows: int, seed: int = 0) -> DataFrame:
+    """``rows``, or about ``max_rows`` of them chosen by a hash of the pair ids if there are more."""
+    n = rows.count()
+    return rows if n <= max_rows else rows.where(_uniform(seed, F.col("user_id"), F.col("merchant_id")) < max_rows / n)
+
+
 def fit_forest(rows: DataFrame, num_trees: int, seed: int = 0, settings: TreeSettings = DEFAULT_TREES,
-               bootstrap: bool = True):
-    return forest_estimator(num_trees, seed, settings, bootstrap).fit(with_vector(rows))
+               bootstrap: bool = True, max_rows: int = MAX_FIT_ROWS):
+    """Fit on at most about ``max_rows`` rows: deep trees grow with their rows, and the driver holds them."""
+    return forest_estimator(num_trees, seed, settings, bootstrap).fit(with_vector(at_most(rows, max_rows, seed)))
 
 
 def tree_votes(model, rows: DataFrame, prefix: str = "_vote") -> tuple[DataFrame, list[str]]:
@@ -197,19 +207,23 @@ def random_forest_predict(matrix: DataFrame, num_trees: int = 15, seed: int = 0,
 # --------------------------------------------------------------------------
 
 
-def _fold_votes(rows: DataFrame, fold: int, max_size: int, seed: int, settings: TreeSettings) -> DataFrame:
+def _fold_votes(rows: DataFrame, fold: int, num_trees: int, seed: int, settings: TreeSettings) -> DataFrame:
     """Votes of each tree of a forest fitted on the other folds, on the rows of ``fold``."""
-    model = fit_forest(rows.where(F.col("fold") != fold), max_size, seed + fold, settings)
+    model = fit_forest(rows.where(F.col("fold") != fold), num_trees, seed + fold, settings)
     held_out, names = tree_votes(model, rows.where(F.col("fold") == fold))
-    return held_out.select("fold", "label", F.array(*[F.col(n) for n in names]).alias("tree_votes"))
+    votes = held_out.select("fold", "label", F.array(*[F.col(n) for n in names]).alias("tree_votes"))
+    return materialize(votes, "fold-votes")
+
 
+def ensemble_votes(fold_votes: DataFrame, sizes: Sequence[int], extra: Sequence[str] = ()) -> DataFrame:
+    """One row per held-out row and ensemble size: votes of that size's own trees.
 
-def prefix_votes(fold_votes: DataFrame, sizes: Sequence[int], extra: Sequence[str] = ()) -> DataFrame:
-    """One row per held-out row and ensemble size: votes of the first ``num_voters`` trees."""
+    ``tree_votes`` holds the trees of the first size, then those of the next, and so on.
+    """
     per_size = F.array(*[
         F.struct(F.lit(m).alias("num_voters"),
-                 F.aggregate(F.slice("tree_votes", 1, m), F.lit(0.0), lambda acc, x: acc + x).cast("int").alias("votes"))
-        for m in sizes
+                 F.aggregate(F.slice("tree_votes", before + 1, m), F.lit(0.0), lambda acc, x: acc + x).cast("int").alias("votes"))
+        for before, m in zip(accumulate(sizes, initial=0), sizes)
     ])
     return (
         fold_votes.select(*extra, "fold", "label", F.inline(per_size))
@@ -241,10 +255,10 @@ def _check_folds(results: DataFrame) -> DataFrame:
     return results.drop("_one_class_folds")
 
 
-def _fold_votes_all(rows: DataFrame, folds: int, max_size: int, seed: int, settings: TreeSettings,
+def _fold_votes_all(rows: DataFrame, folds: int, num_trees: int, seed: int, settings: TreeSettings,
                     parallelism: int) -> DataFrame:
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = list(pool.map(lambda f: _fold_votes(rows, f, max_size, seed, settings), range(folds)))
+        parts = list(pool.map(lambda f: _fold_votes(rows, f, num_trees, seed, settings), range(folds)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -261,8 +275,8 @@ def cv_sweep(matrix: DataFrame, sizes: Sequence[int] = SWEEP_SIZES, folds: int =
     """
     spark = matrix.sparkSession
     rows = stable_training_rows(spark, assign_folds(matrix, folds, FOLD_SEED))
-    fold_votes = _fold_votes_all(rows, folds, max(sizes), seed, settings, parallelism)
-    results = sweep_metrics(prefix_votes(fold_votes, sizes), ["num_voters"], folds - 1)
+    fold_votes = _fold_votes_all(rows, folds, sum(sizes), seed, settings, parallelism)
+    results = sweep_metrics(ensemble_votes(fold_votes, sizes), ["num_voters"], folds - 1)
     path = scratch_path(spark, "cv-sweep")
     results.write.parquet(path)
     return _check_folds(spark.read.parquet(path)).select("num_voters", "auc", "acc", "auc_score", "acc_mean")
@@ -281,7 +295,7 @@ def repeat_buyer_model(train: DataFrame, log: DataFrame, info: DataFrame, featur
     (CSV parts with headers, written in parallel) and the sweep results for
     all sizes (Parquet).
     """
-    features = pair_features(train, log, info)
+    features = materialize(pair_features(train, log, info), "pair-features")
     if features_path:
         features.write.option("header", True).option("encoding", "UTF-8").csv(features_path)
     sweep = cv_sweep(training_matrix(features), seed=seed)
@@ -317,7 +331,7 @@ def score_candidates(train: DataFrame, test: DataFrame, log: DataFrame, info: Da
 
     The ensemble size is the cross-validated best unless ``num_trees`` is given.
     """
-    matrix = training_matrix(pair_features(train, log, info))
+    matrix = materialize(training_matrix(pair_features(train, log, info)), "training-matrix")
     if num_trees is None:
         num_trees = int(best_size(cv_sweep(matrix, seed=seed)).collect()[0]["num_voters"])
     candidates = scoring_features(test, log, info)
@@ -325,8 +339,8 @@ def score_candidates(train: DataFrame, test: DataFrame, log: DataFrame, info: Da
 
 
 TUNING_GRID = {
-    "max_depth": (5, 10, 30),
-    "feature_subset": ("3", "sqrt"),
+    "max_depth": (10, 30),
+    "feature_subset": (3, 5),
 }
 
 
@@ -334,34 +348,34 @@ def tune_forest(matrix: DataFrame, grid: dict | None = None, sizes: Sequence[int
                 folds: int = NUM_FOLDS, seed: int = 0, parallelism: int = 8) -> DataFrame:
     """Cross-validate every (depth, features per split) setting over all ensemble sizes.
 
-    Returns one row per setting and size, best first (highest mean hard AUC,
-    then smaller ensembles, shallower trees).
+    Returns one row per setting and size.  ``best`` marks the one with the
+    highest mean hard AUC; ties go to the smaller ensemble, then the shallower
+    trees, then the fewer features.
     """
     grid = grid or TUNING_GRID
     spark = matrix.sparkSession
     rows = stable_training_rows(spark, assign_folds(matrix, folds, FOLD_SEED))
-    settings = [TreeSettings(max_depth=d, feature_subset=s) for d in grid["max_depth"] for s in grid["feature_subset"]]
+    settings = [TreeSettings(max_depth=d, feature_subset=str(s)) for d in grid["max_depth"] for s in grid["feature_subset"]]
     tasks = [(st, f) for st in settings for f in range(folds)]
 
     def fit(task):
         st, f = task
-        return _fold_votes(rows, f, max(sizes), seed, st).withColumn("max_depth", F.lit(st.max_depth)).withColumn(
-            "feature_subset", F.lit(st.feature_subset))
+        return _fold_votes(rows, f, sum(sizes), seed, st).withColumn("max_depth", F.lit(st.max_depth)).withColumn(
+            "feature_subset", F.lit(int(st.feature_subset)))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         parts = list(pool.map(fit, tasks))
     votes = parts[0]
     for p in parts[1:]:
         votes = votes.unionByName(p)
-    scored = prefix_votes(votes, sizes, extra=("max_depth", "feature_subset"))
+    scored = ensemble_votes(votes, sizes, extra=("max_depth", "feature_subset"))
     results = sweep_metrics(scored, ["max_depth", "feature_subset", "num_voters"], folds - 1)
     path = scratch_path(spark, "tune-forest")
     results.write.parquet(path)
-    return (
-        _check_folds(spark.read.parquet(path))
-        .select("max_depth", "feature_subset", "num_voters", "auc", "acc", "auc_score", "acc_mean")
-        .orderBy(F.col("auc").desc(), "num_voters", "max_depth", "feature_subset")
-    )
+    order = Window.orderBy(F.col("auc").desc(), "num_voters", "max_depth", "feature_subset")
+    return _check_folds(spark.read.parquet(path)).select(
+        "max_depth", "feature_subset", "num_voters", "auc", "acc", "auc_score", "acc_mean",
+        (F.row_number().over(order) == 1).alias("best"))
 
 
 def _matrix_at(spark: SparkSession, base: str) -> DataFrame:

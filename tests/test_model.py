@@ -57,10 +57,26 @@ def test_tree_and_forest_predictions(matrix):
     assert sum(r.prediction == r.label for r in forest) / len(forest) >= majority_share
 
 
-def test_vote_prefixes(spark):
-    df = spark.createDataFrame([(0, 1.0, [1.0, 0.0, 1.0, 1.0, 0.0])], "fold int, label double, tree_votes array<double>")
-    got = {r.num_voters: (r.votes, r.prediction) for r in model.prefix_votes(df, (1, 3, 5)).collect()}
-    assert got == {1: (1, 1.0), 3: (2, 1.0), 5: (3, 1.0)}
+def test_every_ensemble_size_counts_its_own_trees(spark):
+    df = spark.createDataFrame([(0, 1.0, [1.0, 0.0, 0.0, 1.0, 1.0, 1.0, 0.0, 1.0, 0.0])], "fold int, label double, tree_votes array<double>")
+    got = {r.num_voters: (r.votes, r.prediction) for r in model.ensemble_votes(df, (1, 3, 5)).collect()}
+    assert got == {1: (1, 1.0), 3: (1, 0.0), 5: (3, 1.0)}
+
+
+def test_tuning_marks_the_best_setting(matrix):
+    grid = {"max_depth": (2, 6), "feature_subset": (3,)}
+    rows = model.tune_forest(matrix, grid, sizes=(1, 3)).collect()
+    assert sorted((r.max_depth, r.feature_subset, r.num_voters) for r in rows) == [(d, 3, n) for d in (2, 6) for n in (1, 3)]
+    assert [r for r in rows if r.best] == [min(rows, key=lambda r: (-r.auc, r.num_voters, r.max_depth))]
+    assert all(0 <= x <= 1 for r in rows for x in (r.auc, r.acc, r.auc_score, r.acc_mean))
+
+
+def test_rows_for_fitting_are_bounded(matrix):
+    n = matrix.count()
+    assert model.at_most(matrix, n).count() == n
+    fewer = model.at_most(matrix, n // 2).collect()
+    assert abs(len(fewer) - n / 2) < 4 * n ** 0.5
+    assert sorted(fewer) == sorted(model.at_most(matrix.repartition(3), n // 2).collect())
 
 
 def test_planted_signal_is_learnt_and_shuffled_labels_are_not(spark, data_root):

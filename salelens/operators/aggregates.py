@@ -47,11 +47,12 @@ def value_counts(df: DataFrame, col: str, name: str = "n") -> DataFrame:
 def with_share_of_total(counts: DataFrame, n_col: str = "n", within: Sequence[str] = (), name: str = "ratio") -> DataFrame:
     """Add ``n / sum(n)`` per ``within`` group as a double.
 
-    Use it only on already grouped rows: the window gathers each ``within``
-    group (or all rows when ``within`` is empty) into one task.
+    Use it only on already grouped rows: a window gathers each ``within``
+    group into one task.  Without ``within`` the total is a subquery, which
+    shares the shuffle of ``counts``, and the rows stay where they are.
     """
-    w = Window.partitionBy(*within) if within else Window.partitionBy()
-    return counts.withColumn(name, ratio(F.col(n_col), F.sum(n_col).over(w)))
+    total = F.sum(n_col).over(Window.partitionBy(*within)) if within else counts.agg(F.sum(n_col)).scalar()
+    return counts.withColumn(name, ratio(F.col(n_col), total))
 
 
 def count_distinct_by_key(df: DataFrame, keys: Sequence[str], col: str, name: str) -> DataFrame:

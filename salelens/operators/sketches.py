@@ -6,21 +6,20 @@
   not on repeats or on how rows are split across tasks.
 * Quantiles use ``percentile_approx`` (a Greenwald-Khanna summary per group),
   whose result is always a value of the data.
-* Heavy hitters use a Misra-Gries summary with k counters per task.  Each
-  task folds its rows into at most k counters (vectorised with pandas on
-  Arrow batches), and the summaries are summed per item by a Spark
-  aggregation.  Every estimate undercounts by at most N / (k + 1), N being the
-  number of rows.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``), a fixed
+  number of counters per task that are merged without a shuffle of the rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: A sketch of m counters is off by at most 2.7 N / m, so this many for each k keep the error within N / (k + 1).
+COUNTERS_PER_K = 3
+
 
 def approx_distinct(df: DataFrame, keys: Sequence[str], col: str, name: str, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct non-null values of ``col`` per key, with relative standard error at most ``rsd``.
@@ -39,44 +38,16 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], col: str, probabilities
         *keys, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-def _misra_gries(col: str, k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            summary = summary.add(batch[col].value_counts(), fill_value=0)
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        counters = pd.DataFrame({
-            "is_total": False,
-            "key": summary.index.astype("int64"),
-            "count": summary.to_numpy(dtype="int64"),
-        })
-        total = pd.DataFrame({"is_total": [True], "key": [0], "count": [rows]})
-        yield pd.concat([counters, total], ignore_index=True)
-
-    return summarise
-
-
 def heavy_hitters(df: DataFrame, col: str, top: int = 100, min_share: float = 0.0075, k: int = 10000,
                   est_name: str = "est_n") -> DataFrame:
     """Keys of ``col`` whose estimated row count is at least ``min_share`` of all rows, at most ``top`` of them.
 
-    With k counters per task the estimate is within N / (k + 1) below the true
-    count, so keys above ``min_share + 1/(k+1)`` of the rows always appear and
-    keys below ``min_share`` never do.
+    An estimate is at most N / (k + 1) from the true count, so keys above
+    ``min_share + 1/(k+1)`` of the rows always appear and keys below
+    ``min_share - 1/(k+1)`` never do.  Null keys do not count.
     """
-    summaries = df.select(F.col(col).alias("key")).where(F.col("key").isNotNull()).mapInPandas(
-        _misra_gries("key", k), "is_total boolean, key long, count long")
-    merged = summaries.groupBy("is_total", "key").agg(F.sum("count").alias("count"))
-    best = merged.where(~F.col("is_total")).orderBy(F.col("count").desc(), F.col("key").asc()).limit(top)
-    total = merged.where(F.col("is_total"))
-    everything = Window.partitionBy()
-    return (
-        best.unionByName(total)
-        .withColumn("_n", F.max(F.when(F.col("is_total"), F.col("count"))).over(everything))
-        .where(~F.col("is_total") & (F.col("count") >= F.lit(min_share) * F.col("_n")))
-        .select(F.col("key").alias(col), F.col("count").cast("long").alias(est_name))
-    )
+    tracked = COUNTERS_PER_K * k
+    summary = df.where(F.col(col).isNotNull()).agg(
+        F.count(F.lit(1)).alias("_n"), F.expr(f"approx_top_k(`{col}`, {top}, {tracked})").alias("_top"))
+    return summary.select("_n", F.inline("_top")).where(F.col("count") >= F.lit(min_share) * F.col("_n")).select(
+        F.col("item").alias(col), F.col("count").cast("long").alias(est_name))

@@ -5,7 +5,7 @@ rows, in any order and any number per batch) and keeps its state in Spark's
 checkpointed state store: a restarted query resumes from its checkpoint and
 neither drops nor repeats rows.  Aggregations run in update mode, so each
 micro-batch emits only the groups it changed, and a ``foreachBatch`` sink
-merges them by key into a ``VersionedTable`` and republishes the report.
+merges them by key into the published table.
 
 No job uses a watermark: late rows are never dropped and always count for
 their own day, at the cost of state that grows with the number of groups.
@@ -20,7 +20,7 @@ picks up only files that arrived since.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,14 +100,21 @@ def stream_daily_action_counts(spark: SparkSession, paths: StreamPaths, max_file
     return counts.current()
 
 
-def _ranking_job(spark: SparkSession, paths: StreamPaths, rows: DataFrame, key: str, out_key: str, k: int) -> DataFrame:
-    counts = paths.table(spark, "counts")
+def _ranking_job(spark: SparkSession, paths: StreamPaths, rows: DataFrame, key: str, k: int, within: Sequence[str] = ()) -> DataFrame:
+    """Keep the k values of ``key`` with most rows, of each ``within`` group if given, republished after each batch.
+
+    Counts only grow, so the new best k are among the old best k and the keys
+    that the batch changed; a batch touches nothing else.
+    """
     ranking = paths.table(spark, "ranking")
-    agg = rows.groupBy(F.col(key).alias(out_key)).agg(F.count(F.lit(1)).alias("n"))
+    agg = rows.groupBy(*within, key).agg(F.count(F.lit(1)).alias("n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        current = counts.upsert(paths.staged(batch, batch_id), [out_key], batch_id)
-        ranking.write(top_k(current, k, "n", [out_key]).select("rank", out_key, "n"), batch_id)
+        before = ranking.before(batch_id)
+        candidates = batch if before is None else before.drop("rank").unionByName(batch)
+        newest = candidates.groupBy(*within, key).agg(F.max("n").alias("n"))
+        ranked = top_k_per_group(newest, within, k, "n", [key]) if within else top_k(newest, k, "n", [key])
+        ranking.write(ranked.select(*within, "rank", key, "n"), batch_id)
 
     run_until_caught_up(_updates(agg, handle), paths.checkpoint)
     return ranking.current()
@@ -117,41 +124,21 @@ def stream_top_items(spark: SparkSession, paths: StreamPaths, day: str = SALE_DA
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Sale-day top-k engagement items, republished after each batch."""
     rows = filter_engagement(log_stream(spark, paths.source, max_files_per_trigger), day)
-    return _ranking_job(spark, paths, rows, "item_id", "item_id", k)
+    return _ranking_job(spark, paths, rows, "item_id", k)
 
 
 def stream_top_items_by_action(spark: SparkSession, paths: StreamPaths, day: str = SALE_DAY, k: int = 100,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """For each of cart, purchase and favourite, the top-k sale-day items, republished after each batch."""
-    counts = paths.table(spark, "counts")
-    ranking = paths.table(spark, "ranking")
     rows = filter_engagement(log_stream(spark, paths.source, max_files_per_trigger), day)
-    agg = rows.groupBy("action_type", "item_id").agg(F.count(F.lit(1)).alias("n"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        current = counts.upsert(paths.staged(batch, batch_id), ["action_type", "item_id"], batch_id)
-        ranked = top_k_per_group(current, ["action_type"], k, "n", ["item_id"])
-        ranking.write(ranked.select("action_type", "rank", "item_id", "n"), batch_id)
-
-    run_until_caught_up(_updates(agg, handle), paths.checkpoint)
-    return ranking.current()
+    return _ranking_job(spark, paths, rows, "item_id", k, ["action_type"])
 
 
 def stream_merchant_daily_rank(spark: SparkSession, paths: StreamPaths, k: int = 10,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """For every day, the k merchants with the most purchase rows; late rows update their own day."""
-    counts = paths.table(spark, "counts")
-    ranking = paths.table(spark, "ranking")
     rows = log_stream(spark, paths.source, max_files_per_trigger).where(F.col("action_type") == PURCHASE)
-    agg = rows.groupBy("time_stamp", F.col("seller_id").alias("merchant_id")).agg(F.count(F.lit(1)).alias("n"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        current = counts.upsert(paths.staged(batch, batch_id), ["time_stamp", "merchant_id"], batch_id)
-        ranked = top_k_per_group(current, ["time_stamp"], k, "n", ["merchant_id"])
-        ranking.write(ranked.select("time_stamp", "rank", "merchant_id", "n"), batch_id)
-
-    run_until_caught_up(_updates(agg, handle), paths.checkpoint)
-    return ranking.current()
+    return _ranking_job(spark, paths, rows.withColumnRenamed("seller_id", "merchant_id"), "merchant_id", k, ["time_stamp"])
 
 
 def stream_top_merchants_young(spark: SparkSession, paths: StreamPaths, info: DataFrame, day: str = SALE_DAY,
@@ -160,7 +147,7 @@ def stream_top_merchants_young(spark: SparkSession, paths: StreamPaths, info: Da
     excluded = broadcast_if_small(filter_not_young(info), ["user_id"])
     rows = filter_engagement(log_stream(spark, paths.source, max_files_per_trigger), day).join(
         excluded, "user_id", "left_anti")
-    return _ranking_job(spark, paths, rows, "seller_id", "merchant_id", k)
+    return _ranking_job(spark, paths, rows.withColumnRenamed("seller_id", "merchant_id"), "merchant_id", k)
 
 
 def stream_sale_day_merchant_buyers(spark: SparkSession, paths: StreamPaths, day: str = SALE_DAY,

@@ -152,6 +152,20 @@ def test_top_items_by_action_across_restart(spark, log, halves):
     assert_same_rows(got, [tuple(r) for r in reports.top_items_by_action(log).collect()])
 
 
+def test_a_batch_written_but_not_committed_is_redone_once(spark, log, halves):
+    paths = _paths()
+    first, second = halves
+    for part in (first, second):
+        _deliver(part, paths.source, 2)
+        jobs.stream_top_items(spark, paths, k=20)
+        commits = os.path.join(paths.checkpoint, "commits")
+        last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+        for name in (str(last), f".{last}.crc"):
+            os.remove(os.path.join(commits, name))
+    got = jobs.stream_top_items(spark, paths, k=20)
+    assert_same_rows(got, [tuple(r) for r in reports.top_items(log, k=20).collect()])
+
+
 def test_merchant_daily_rank_with_late_rows(spark, log, halves):
     paths = _paths()
     got = _two_deliveries(lambda: jobs.stream_merchant_daily_rank(spark, paths, max_files_per_trigger=2), halves, paths)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from salelens.llm.hashing import text_slices
 from salelens.llm.linear import fit_svm, sigmoid
+from salelens.llm.sampling import among_first
 from salelens.sources.tables import table_path
 
 BUCKETS = 2048
@@ -97,14 +98,16 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_language_model(known: DataFrame, max_rows: int = 4000, per_language: int = 1000) -> LanguageModel | None:
     """Fit on at most ``max_rows`` rows of ``known`` (``doc_id``, ``text``, ``lang``), spread evenly over the languages.
 
-    No language gives more than ``per_language`` rows; up to 1000, each task
-    passes on only so many, however common the language is.  Rows without a
-    text or language are left out.  None if nothing remains.
+    No language gives more than ``per_language`` rows, and only the
+    ``max_rows`` most common languages count.  Rows without a text or language
+    are left out.  None if nothing remains.
     """
     known = known.where("text IS NOT NULL AND lang IS NOT NULL")
+    languages = known.groupBy("lang").agg(F.count("*").alias("total")).orderBy(F.desc("total"), "lang").limit(max_rows)
+    near = known.select("doc_id", "lang").join(F.broadcast(languages), "lang").where(among_first(per_language, F.col("total")))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
-        known.select("doc_id", "lang").withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= per_language)
+        near.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= per_language)
         .orderBy("turn", "lang").limit(max_rows).select("doc_id").distinct()
     )
     sample = known.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")

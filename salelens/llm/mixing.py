@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salelens.llm.hashing import text_slices, word_hashes
+from salelens.llm.sampling import sample_ids
 from salelens.session import ScratchTables
 from salelens.sources.tables import table_path
 
@@ -44,7 +45,7 @@ def _share_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit_topics(docs: DataFrame, topics: int = 8, max_rows: int = 2000, rounds: int = 15) -> np.ndarray:
     """Topic centres from at most ``max_rows`` texts, taken in the order of a hash of their ids."""
-    chosen = docs.where("doc_id IS NOT NULL").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).distinct()
+    chosen = sample_ids(docs.where("doc_id IS NOT NULL"), max_rows)
     sample = docs.where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
     rows = sorted(r.shares for r in sample.mapInArrow(_share_rows, "shares binary").collect())
     if not rows:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from salelens.llm.hashing import text_slices
 from salelens.llm.linear import fit_positive_unlabelled, sigmoid
+from salelens.llm.sampling import sample_ids
 from salelens.session import ScratchTables
 from salelens.sources.tables import table_path
 
@@ -96,11 +97,9 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, features: int = 512,
     the same model.  None without a toxic text.
     """
     tables = ScratchTables(docs.sparkSession, "toxicity")
-    turn = F.xxhash64("doc_id")
     labels = labels.where("toxic IS NOT NULL")
     prior = labels.agg(F.avg((F.col("toxic") > 0).cast("double"))).first()[0]
-    toxic = labels.where("toxic > 0").orderBy(turn, "doc_id").limit(max_toxic).select("doc_id").distinct()
-    other = docs.select("doc_id").orderBy(turn, "doc_id").limit(max_unlabelled).distinct()
+    toxic, other = sample_ids(labels.where("toxic > 0"), max_toxic), sample_ids(docs, max_unlabelled)
     texts = docs.where("text IS NOT NULL").select("doc_id", "text")
     sample = tables.write(
         texts.join(F.broadcast(toxic), "doc_id", "left_semi").select(F.lit(True).alias("toxic"), "text")

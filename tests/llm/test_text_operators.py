@@ -88,6 +88,20 @@ def test_repeated_passages_are_found_and_cut(docs, rows, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def passage_spans(spark, texts: list[list[str]]) -> list[tuple]:
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    return sorted((r.doc_id, r.start_word, r.end_word, r.source_id) for r in passages.repeated_passages(docs).collect())
+
+
+@pytest.mark.parametrize("share, least", [(0.1, 0.98), (0.2, 0.9)])
+def test_passages_with_changed_words_are_found(spark, share, least):
+    texts = []
+    for i in range(100):
+        passage = words(1000 + i, 50)
+        texts += [words(2000 + i, 60) + passage, words(3000 + i, 80) + changed(passage, random.Random(i).sample(range(50), int(50 * share))) + words(4000 + i, 40)]
+    assert len({(d, s) for d, _, _, s in passage_spans(spark, texts) if d == s + 1}) >= least * 100
+
+
 def test_shards_are_contiguous_and_balanced(docs, rows, empty, spark):
     got = sorted(sharding.assign_shards(docs, 4).collect())
     assert [(r.doc_id, r.size, r.text_crc32) for r in got] == [(i, len((t or "").encode()) + 16, zlib.crc32((t or "").encode())) for i, t, *_ in rows]

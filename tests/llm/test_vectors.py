@@ -42,10 +42,17 @@ def test_top_matches_equal_brute_force(spark):
 def test_chain_bridges_changed_words_but_not_other_text():
     x = np.array([0, 5, 10, 20, 400, 405, 3])
     y = np.array([100, 105, 110, 121, 900, 905, 50])
-    assert [c.tolist() for c in chains(x, y, 6)] == [[0, 1, 2, 3], [4, 5]]
+    assert [c[0].tolist() for c in chains(x, y, np.full(7, 4), 40, 8)] == [[0, 5, 10, 20], [400, 405]]
 
 
 def test_alignment_reaches_the_ends_of_the_passage():
     a = np.arange(100, 200)
     b = np.concatenate([np.arange(30), a[20:50], [7, 7], a[50:80], np.arange(10)])
-    assert align(a, b, np.array([25, 60]), np.array([35, 72])) == (20, 80, 30, 92, 60)
+    assert align(a, b, np.array([[25, 60], [35, 72], [4, 4]]), 0.7) == [(20, 80, 30, 92, 60)]
+
+
+def test_a_stretch_with_too_few_equal_words_is_split():
+    a, b = np.arange(200), np.arange(1000, 1200)
+    b[20:60], b[98:138] = a[20:60], a[98:138]
+    runs = np.array([[20, 98], [20, 98], [40, 40]])
+    assert sorted(align(a, b, runs, 0.7)) == [(20, 60, 20, 60, 40), (98, 138, 98, 138, 40)]

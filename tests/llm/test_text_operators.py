@@ -102,6 +102,12 @@ def test_passages_with_changed_words_are_found(spark, share, least):
     assert len({(d, s) for d, _, _, s in passage_spans(spark, texts) if d == s + 1}) >= least * 100
 
 
+def test_two_passages_of_one_source_are_both_found(spark):
+    first, second = words(20, 60), words(21, 60)
+    found = passage_spans(spark, [first + words(22, 150) + second, first + words(23, 150) + second])
+    assert found == [(1, 0, 60, 0), (1, 210, 270, 0)]
+
+
 def test_shards_are_contiguous_and_balanced(docs, rows, empty, spark):
     got = sorted(sharding.assign_shards(docs, 4).collect())
     assert [(r.doc_id, r.size, r.text_crc32) for r in got] == [(i, len((t or "").encode()) + 16, zlib.crc32((t or "").encode())) for i, t, *_ in rows]

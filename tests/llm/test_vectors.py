@@ -51,6 +51,11 @@ def test_alignment_reaches_the_ends_of_the_passage():
     assert align(a, b, np.array([[25, 60], [35, 72], [4, 4]]), 0.7) == [(20, 80, 30, 92, 60)]
 
 
+def test_two_passages_apart_are_two_chains():
+    x, y, n = np.array([0, 210]), np.array([10, 220]), np.array([60, 60])
+    assert [c.tolist() for c in chains(x, y, n, 40, 8)] == [[[0], [10], [60]], [[210], [220], [60]]]
+
+
 def test_a_stretch_with_too_few_equal_words_is_split():
     a, b = np.arange(200), np.arange(1000, 1200)
     b[20:60], b[98:138] = a[20:60], a[98:138]

@@ -108,6 +108,13 @@ def test_two_passages_of_one_source_are_both_found(spark):
     assert found == [(1, 0, 60, 0), (1, 210, 270, 0)]
 
 
+def test_a_passage_of_common_sentences_is_found(spark):
+    sentences = [words(30 + i, 10) for i in range(5)]
+    alone = [[words(100 * i + n, 20) + s + words(100 * i + n + 50, 20) for i, s in enumerate(sentences, 1) for n in (a, a + 1)] for a in (0, 2)]
+    whole = sum(sentences, [])
+    assert passage_spans(spark, [*alone[0], words(40, 30) + whole, *alone[1], words(41, 15) + whole]) == [(21, 15, 65, 10)]
+
+
 def test_shards_are_contiguous_and_balanced(docs, rows, empty, spark):
     got = sorted(sharding.assign_shards(docs, 4).collect())
     assert [(r.doc_id, r.size, r.text_crc32) for r in got] == [(i, len((t or "").encode()) + 16, zlib.crc32((t or "").encode())) for i, t, *_ in rows]

@@ -115,6 +115,12 @@ def test_a_passage_of_common_sentences_is_found(spark):
     assert passage_spans(spark, [*alone[0], words(40, 30) + whole, *alone[1], words(41, 15) + whole]) == [(21, 15, 65, 10)]
 
 
+def test_each_copy_of_a_passage_is_found(spark):
+    passage = words(50, 60)
+    found = passage_spans(spark, [words(51, 9) + passage, words(52, 5) + passage + words(53, 70) + passage])
+    assert found == [(1, 5, 65, 0), (1, 135, 195, 0)]
+
+
 def test_shards_are_contiguous_and_balanced(docs, rows, empty, spark):
     got = sorted(sharding.assign_shards(docs, 4).collect())
     assert [(r.doc_id, r.size, r.text_crc32) for r in got] == [(i, len((t or "").encode()) + 16, zlib.crc32((t or "").encode())) for i, t, *_ in rows]

@@ -12,6 +12,7 @@ bounded sample.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -96,12 +97,16 @@ def rake(cells: np.ndarray, labels: list[np.ndarray], targets: list[np.ndarray],
     return weights
 
 
-def keep_probabilities(cells: np.ndarray, wanted: np.ndarray, keep_share: float) -> np.ndarray:
-    """Probabilities in proportion to wanted over present words, which keep ``keep_share`` of all words on average.
+def keep_probabilities(cells: np.ndarray, wanted: np.ndarray, keep_share: float | None = None) -> np.ndarray:
+    """Probabilities in proportion to wanted over present words, the largest 1, so the kept words have the wanted shares.
 
-    A cell cannot give more than it has; what is missing then comes from the others.
+    With ``keep_share`` that share of all words stays on average instead.  A
+    cell cannot give more than it has; what is missing then comes from the
+    others, and the wanted shares are missed.
     """
     ratio = np.divide(wanted, cells, out=np.zeros(len(cells)), where=cells > 0)
+    if keep_share is None:
+        return ratio / max(ratio.max(initial=0), 1e-300)
     low, high = 0.0, 1.0 / max(ratio[ratio > 0].min(initial=1.0), 1e-12)
     for _ in range(100):
         middle = (low + high) / 2
@@ -110,12 +115,24 @@ def keep_probabilities(cells: np.ndarray, wanted: np.ndarray, keep_share: float)
     return np.minimum(1, high * ratio)
 
 
-def mix_to_targets(docs: DataFrame, keep_share: float = 0.8, power: float = 0.7, targets: dict[str, dict] | None = None) -> DataFrame:
+def missed_shares(kept: np.ndarray, labels: list[np.ndarray], targets: list[np.ndarray], values: list, tolerance: float = 0.001) -> list[str]:
+    """The margins of the ``kept`` words that are off their target, in words."""
+    missed = []
+    for margin, label, target, names in zip(MARGINS, labels, targets, values):
+        reached = np.bincount(label, kept, len(target)) / max(kept.sum(), 1e-300)
+        missed += [f"{margin} {names[i]}: {reached[i]:.3f} instead of {target[i]:.3f}" for i in np.flatnonzero(np.abs(reached - target) > tolerance)]
+    return missed
+
+
+def mix_to_targets(docs: DataFrame, keep_share: float | None = None, power: float = 0.7, targets: dict[str, dict] | None = None) -> DataFrame:
     """``doc_id``, ``source``, ``lang``, ``topic``, ``n_words``, ``probability`` and ``kept`` for every row of ``docs``.
 
     ``targets`` gives the wanted word shares by margin (``source``, ``lang``,
     ``topic``) and value; a margin that is not given takes the corpus shares
-    flattened by ``power``.  A null source or language is a value of its own.
+    flattened by ``power``.  As many words are kept as the targets allow.  With
+    ``keep_share`` that share of the words is kept instead.  Where the targets
+    cannot be reached, given ones raise a ValueError, and flattened ones give a
+    warning with the reached shares.  A null source or language is a value of its own.
     Texts without words have no weight and are kept; so are rows without a
     doc_id if their probability is 1.  The driver holds one number for each
     combination of source, language and topic that occurs, never documents.
@@ -127,15 +144,22 @@ def mix_to_targets(docs: DataFrame, keep_share: float = 0.8, power: float = 0.7,
     described = tables.write(columns.mapInArrow(_describe(centres), "doc_id long, source string, lang string, topic int, n_words long"), "described")
     cells = described.groupBy(*MARGINS).agg(F.sum("n_words").alias("words")).where("words > 0").toPandas()
     words = cells["words"].to_numpy(float)
-    labels, wanted = [], []
+    labels, wanted, names = [], [], []
     for margin in MARGINS:
         code, values = cells[margin].astype(object).where(cells[margin].notna(), None).factorize(use_na_sentinel=False)
         totals = dict(enumerate(np.bincount(code, words, len(values))))
         given = (targets or {}).get(margin)
         share = {i: given.get(v, 0.0) for i, v in enumerate(values)} if given else flattened_shares(totals, power)
         labels.append(code)
+        names.append(values)
         wanted.append(np.array([share.get(i, 0.0) for i in range(len(values))]) / (sum(share.values()) or 1))
     cells["probability"] = keep_probabilities(words, rake(words, labels, wanted), keep_share) if len(cells) else []
+    missed = missed_shares(words * cells["probability"].to_numpy(float), labels, wanted, names)
+    if missed:
+        message = "the mix cannot reach its targets: " + "; ".join(missed)
+        if targets:
+            raise ValueError(message)
+        warnings.warn(message, stacklevel=2)
     rows = [(None if r.source is None or r.source != r.source else r.source, None if r.lang is None or r.lang != r.lang else r.lang, int(r.topic), float(r.probability)) for r in cells.itertuples()]
     chances = spark.createDataFrame(rows, "s string, l string, t int, probability double")
     same = F.col("source").eqNullSafe(F.col("s")) & F.col("lang").eqNullSafe(F.col("l")) & (F.col("topic") == F.col("t"))
@@ -147,7 +171,7 @@ def mix_to_targets(docs: DataFrame, keep_share: float = 0.8, power: float = 0.7,
     )
 
 
-def sample_mix(docs: DataFrame, keep_share: float = 0.8) -> DataFrame:
+def sample_mix(docs: DataFrame, keep_share: float | None = None) -> DataFrame:
     """The rows of ``docs`` that the mix keeps, with their own columns."""
     kept = mix_to_targets(docs, keep_share).where("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi")

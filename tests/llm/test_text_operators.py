@@ -216,6 +216,16 @@ def test_raking_reaches_every_margin():
     assert (chance * cells).sum() == pytest.approx(50) and chance.max() <= 1
 
 
+def test_the_mix_reaches_its_targets_or_says_that_it_cannot(spark):
+    texts = [(i, " ".join(words(i % 7, 40)), "en" if i % 10 else "es", "a" if i % 3 else "b") for i in range(600)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string, source string")
+    equal = {"lang": {"en": 0.5, "es": 0.5}}
+    got = mixing.mix_to_targets(docs, power=1, targets=equal).groupBy("lang").agg({"probability": "sum"}).collect()
+    assert len(got) == 2 and got[0][1] == pytest.approx(got[1][1], rel=0.01)
+    with pytest.raises(ValueError, match="lang es"):
+        mixing.mix_to_targets(docs, keep_share=0.8, power=1, targets=equal)
+
+
 def test_mixture_covers_every_document(docs, empty):
     got = mixing.mix_to_targets(docs, keep_share=1.0).collect()
     assert len(got) == docs.count() and all(r.kept for r in got)

@@ -5,12 +5,16 @@ vector machines decide between each pair of families, and within the chosen
 family between each pair of its languages, so closely related languages get
 classifiers of their own.  The model is fitted on a bounded sample of rows
 with a known language; every whole text is then classified inside Spark tasks.
+
+The classifiers always name a language they know.  Letter noise and other
+languages get low scores, so a cutoff from held-out texts tells them apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +29,8 @@ from salelens.sources.tables import table_path
 
 BUCKETS = 2048
 UNKNOWN = "und"
+#: Share of recognised held-out texts that may score below the cutoff.
+LOST = 0.001
 #: Families of common languages; a language that is not listed is a family of its own.
 FAMILIES = {
     "da": "germanic", "de": "germanic", "en": "germanic", "nl": "germanic", "no": "germanic", "sv": "germanic",
@@ -70,7 +76,12 @@ class PairwiseVote:
 
 
 class LanguageModel:
-    """A vote between families and one vote within each family."""
+    """A vote between families and one vote within each family.
+
+    ``cutoff`` is the score that nearly all texts of a known language reach.
+    """
+
+    cutoff = 0.0
 
     def __init__(self, x: np.ndarray, languages: np.ndarray, families: dict[str, str] = FAMILIES):
         family = np.array([families.get(lang, lang) for lang in languages])
@@ -89,18 +100,41 @@ class LanguageModel:
         return found, score
 
 
+def held_out_cutoff(x: np.ndarray, languages: np.ndarray, folds: int = 5) -> float:
+    """The score that all but the share ``LOST`` of rightly recognised texts reach when they are held out from fitting.
+
+    A small sample has no text that far down, so the cutoff is also no higher
+    than the one-sided 95% tolerance limit of the scores' log-odds, taken as
+    normal.  With fewer than ten such texts nothing is cut off.
+    """
+    fold, scores = np.arange(len(x)) % folds, []
+    for i in range(folds):
+        if (fold == i).any() and (fold != i).any():
+            found, score = LanguageModel(x[fold != i], languages[fold != i]).predict(x[fold == i])
+            scores.append(score[found == languages[fold == i]])
+    scores = np.concatenate(scores) if scores else np.zeros(0)
+    if len(scores) < 10:
+        return 0.0
+    inside = np.clip(scores.astype(float), 1e-9, 1 - 1e-9)
+    odds = np.log(inside / (1 - inside))
+    far, sure = -NormalDist().inv_cdf(LOST), NormalDist().inv_cdf(0.95) ** 2
+    a, b = 1 - sure / (2 * len(odds) - 2), far**2 - sure / len(odds)
+    limit = odds.mean() - (far + np.sqrt(far**2 - a * b)) / a * odds.std(ddof=1)
+    return float(min(np.quantile(scores, LOST), sigmoid(limit)))
+
+
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [text_features(t).tobytes() for t in batch.column(1).to_pylist()]
         yield pa.record_batch([batch.column(0), pa.array(rows, pa.binary())], ["lang", "features"])
 
 
-def fit_language_model(known: DataFrame, max_rows: int = 4000, per_language: int = 1000) -> LanguageModel | None:
+def fit_language_model(known: DataFrame, max_rows: int = 4000, per_language: int = 1000, calibrate: bool = False) -> LanguageModel | None:
     """Fit on at most ``max_rows`` rows of ``known`` (``doc_id``, ``text``, ``lang``), spread evenly over the languages.
 
     No language gives more than ``per_language`` rows, and only the
     ``max_rows`` most common languages count.  Rows without a text or language
-    are left out.  None if nothing remains.
+    are left out.  None if nothing remains.  ``calibrate`` also finds the cutoff.
     """
     known = known.where("text IS NOT NULL AND lang IS NOT NULL")
     languages = known.groupBy("lang").agg(F.count("*").alias("total")).orderBy(F.desc("total"), "lang").limit(max_rows)
@@ -114,7 +148,11 @@ def fit_language_model(known: DataFrame, max_rows: int = 4000, per_language: int
     rows = sorted(sample.mapInArrow(_features, "lang string, features binary").collect())
     if not rows:
         return None
-    return LanguageModel(np.stack([np.frombuffer(r.features, np.float32) for r in rows]), np.array([r.lang for r in rows], object))
+    x, languages = np.stack([np.frombuffer(r.features, np.float32) for r in rows]), np.array([r.lang for r in rows], object)
+    order = np.random.default_rng(0).permutation(len(x))
+    model = LanguageModel(x, languages)
+    model.cutoff = held_out_cutoff(x[order], languages[order]) if calibrate else 0.0
+    return model
 
 
 def _predict(model):
@@ -127,20 +165,23 @@ def _predict(model):
                     found, score = np.full(part.num_rows, UNKNOWN, object), np.zeros(part.num_rows)
                 else:
                     found, score = model.value.predict(np.stack([text_features(t) for t in texts.to_pylist()]))
+                    readable &= score >= model.value.cutoff
                 found, score = np.where(readable, found, UNKNOWN), np.where(readable, score, 0.0)
                 yield pa.record_batch([*part.columns, pa.array(found, pa.string()), pa.array(score, pa.float64())], [*part.schema.names, "lang_pred", "score"])
 
     return run
 
 
-def add_language(docs: DataFrame, known: DataFrame, max_rows: int = 4000) -> DataFrame:
+def add_language(docs: DataFrame, known: DataFrame, max_rows: int = 4000, reject: bool = False) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) to every row of ``docs``, predicted from ``text`` alone.
 
     ``known`` has the rows to learn from.  A null text, a text without a
-    letter, and every text if nothing could be learned get ``und`` and 0.
+    letter, and every text if nothing could be learned get ``und`` and 0.  With
+    ``reject`` so do texts that score lower than nearly all held-out texts of
+    the known languages.
     Columns of ``docs`` with the two new names are replaced.
     """
-    model = docs.sparkSession.sparkContext.broadcast(fit_language_model(known, max_rows))
+    model = docs.sparkSession.sparkContext.broadcast(fit_language_model(known, max_rows, calibrate=reject))
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "lang_pred", "score")]
     docs = docs.select(*rest, "text")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
@@ -149,7 +190,7 @@ def add_language(docs: DataFrame, known: DataFrame, max_rows: int = 4000) -> Dat
 
 def keep_known_languages(docs: DataFrame, known: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text has a recognisable language, with their own columns."""
-    return add_language(docs, known).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    return add_language(docs, known, reject=True).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
 
 
 def language_at(spark: SparkSession, base: str) -> DataFrame:

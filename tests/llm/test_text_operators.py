@@ -198,6 +198,18 @@ def test_language_is_told_from_the_text(spark, empty):
     assert language.keep_known_languages(asked, known).count() == 40
 
 
+def test_noise_and_unseen_languages_are_dropped(spark):
+    """The noise and all texts are made up."""
+    samples = {"en": "the quick thing with that which", "de": "der schnelle und nicht auch eine", "fr": "le rapide avec une dans les", "es": "el rápido con una para los"}
+    rows = [(i, " ".join(random.Random(i).choices(text.split(), k=30)), lang) for i, (lang, text) in enumerate(list(samples.items()) * 60)]
+    rng = random.Random(1)
+    noise = [(1000 + i, " ".join("".join(rng.choices("bcdfghjklmnpqrstvwxyz", k=7)) for _ in range(40)), None) for i in range(20)]
+    finnish = [(2000 + i, " ".join(rng.choices("talo ja metsä ovat kaukana mutta järvi on lähellä kun aurinko nousee".split(), k=40)), None) for i in range(20)]
+    schema = "doc_id long, text string, lang string"
+    kept = {r.doc_id for r in language.keep_known_languages(spark.createDataFrame(rows + noise + finnish, schema), spark.createDataFrame(rows, schema)).collect()}
+    assert len(kept & set(range(240))) >= 238 and not kept - set(range(240))
+
+
 def test_toxicity_is_learned_without_harmless_labels(spark, empty):
     rows = [(i, " ".join(words(i, 60) + (["nastyword", "uglyword"] if i % 5 == 0 else []))) for i in range(600)]
     docs = spark.createDataFrame([*rows, (900, None)], "doc_id long, text string")

@@ -25,10 +25,10 @@ import argparse
 import sys
 
 from pyspark import SparkConf
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from salelens.session import RECOMMENDED_CONF
-from salelens.sources.files import read_table_file
+from salelens.sources.files import is_delimited, read_table_file
 
 
 def get_session(app: str = "salelens") -> SparkSession:
@@ -41,6 +41,25 @@ def get_session(app: str = "salelens") -> SparkSession:
     return builder.getOrCreate()
 
 
+# Line counts of the comma-separated files that this run reads, by path.
+_COUNTS: dict[str, Observation] = {}
+
+
+def _read(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a table; the bad lines of a comma-separated file are counted and reported at the end."""
+    if not is_delimited(path):
+        return read_table_file(spark, path, name)
+    _COUNTS[path] = Observation()
+    return read_table_file(spark, path, name, counts=_COUNTS[path])
+
+
+def _report_bad_lines() -> None:
+    while _COUNTS:
+        path, counts = _COUNTS.popitem()
+        if counts.get["bad_lines"]:
+            print(f"{path}: left out {counts.get['bad_lines']} malformed of {counts.get['lines']} lines", file=sys.stderr)
+
+
 def _next_version(spark: SparkSession, out: str) -> str:
     from salelens.sources.sinks import next_version
 
@@ -51,7 +70,7 @@ def cmd_top_items(spark: SparkSession, a) -> None:
     from salelens.plans.reports import top_items
     from salelens.sources.sinks import write_ranked_report
 
-    ranked = top_items(read_table_file(spark, a.log, "user_log"), a.day, a.k)
+    ranked = top_items(_read(spark, a.log, "user_log"), a.day, a.k)
     write_ranked_report(ranked, _next_version(spark, a.out), "item_id", None if a.codec == "none" else a.codec)
 
 
@@ -59,7 +78,7 @@ def cmd_top_merchants_young(spark: SparkSession, a) -> None:
     from salelens.plans.reports import top_merchants_young
     from salelens.sources.sinks import write_merchant_report
 
-    ranked = top_merchants_young(read_table_file(spark, a.log, "user_log"), read_table_file(spark, a.info, "user_info"),
+    ranked = top_merchants_young(_read(spark, a.log, "user_log"), _read(spark, a.info, "user_info"),
                                  a.day, a.k, strict=a.strict)
     write_merchant_report(ranked, _next_version(spark, a.out))
 
@@ -68,17 +87,17 @@ def cmd_buyer_demographics(spark: SparkSession, a) -> None:
     from salelens.plans.reports import buyer_demographics, demographics_report_lines
     from salelens.sources.sinks import write_lines
 
-    demo = buyer_demographics(read_table_file(spark, a.log, "user_log"), read_table_file(spark, a.info, "user_info"), a.day)
+    demo = buyer_demographics(_read(spark, a.log, "user_log"), _read(spark, a.info, "user_info"), a.day)
     write_lines(demographics_report_lines(demo), _next_version(spark, a.out), ["section", "bucket"])
 
 
 def cmd_pair_features(spark: SparkSession, a) -> None:
     from salelens.plans.features import pair_features
-    from salelens.sources.sinks import write_single_csv
+    from salelens.sources.sinks import write_csv
 
-    pf = pair_features(read_table_file(spark, a.train, "train_pairs"), read_table_file(spark, a.log, "user_log"),
-                       read_table_file(spark, a.info, "user_info"))
-    write_single_csv(pf, _next_version(spark, a.out))
+    pf = pair_features(_read(spark, a.train, "train_pairs"), _read(spark, a.log, "user_log"),
+                       _read(spark, a.info, "user_info"))
+    write_csv(pf, _next_version(spark, a.out))
 
 
 def cmd_repeat_buyer_model(spark: SparkSession, a) -> None:
@@ -86,8 +105,8 @@ def cmd_repeat_buyer_model(spark: SparkSession, a) -> None:
     from salelens.sources.sinks import write_single_csv
 
     out = _next_version(spark, a.out)
-    best = repeat_buyer_model(read_table_file(spark, a.train, "train_pairs"), read_table_file(spark, a.log, "user_log"),
-                              read_table_file(spark, a.info, "user_info"), features_path=f"{out}/features",
+    best = repeat_buyer_model(_read(spark, a.train, "train_pairs"), _read(spark, a.log, "user_log"),
+                              _read(spark, a.info, "user_info"), features_path=f"{out}/features",
                               sweep_path=f"{out}/sweep", seed=a.seed)
     write_single_csv(best, f"{out}/best")
 
@@ -95,8 +114,8 @@ def cmd_repeat_buyer_model(spark: SparkSession, a) -> None:
 def cmd_score_candidates(spark: SparkSession, a) -> None:
     from salelens.plans.model import publish_scores, score_candidates
 
-    scores = score_candidates(read_table_file(spark, a.train, "train_pairs"), read_table_file(spark, a.test, "test_pairs"),
-                              read_table_file(spark, a.log, "user_log"), read_table_file(spark, a.info, "user_info"),
+    scores = score_candidates(_read(spark, a.train, "train_pairs"), _read(spark, a.test, "test_pairs"),
+                              _read(spark, a.log, "user_log"), _read(spark, a.info, "user_info"),
                               seed=a.seed)
     out = a.out.rstrip("/")
     publish_scores(spark, scores, f"{out}/predictions", _next_version(spark, f"{out}/submission"))
@@ -106,7 +125,7 @@ def _raw_lines(spark: SparkSession, path: str):
     from salelens.sources.text import read_text_lines
 
     if path.rstrip("/").endswith(".parquet"):
-        return read_table_file(spark, path, "raw_lines")
+        return _read(spark, path, "raw_lines")
     return read_text_lines(spark, path)
 
 
@@ -122,7 +141,7 @@ def cmd_top_items_from_text(spark: SparkSession, a) -> None:
     from salelens.sources.sinks import write_ranked_report, write_single_csv
 
     lines = read_log_text_files(spark, a.text) if not a.text.rstrip("/").endswith(".parquet") \
-        else read_table_file(spark, a.text, "raw_lines")
+        else _read(spark, a.text, "raw_lines")
     out = _next_version(spark, a.out)
     write_ranked_report(top_items_from_text(lines, a.day, a.k), f"{out}/ranking", "item_id", None)
     write_single_csv(unusable_log_line_counts(lines, a.day), f"{out}/skipped_lines")
@@ -188,6 +207,7 @@ def main(argv: list[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     spark = get_session(f"salelens-{args.command}")
     args.func(spark, args)
+    _report_bad_lines()
     return 0
 
 

@@ -410,16 +410,16 @@ def repeat_buyer_model_at(spark: SparkSession, base: str) -> DataFrame:
 
 
 def publish_scores(spark: SparkSession, scores: DataFrame, prediction_table: str, submission_path: str) -> DataFrame:
-    """Upsert scores into a prediction table keyed by (user_id, merchant_id) and write a submission file.
+    """Upsert scores into a prediction table keyed by (user_id, merchant_id) and write a submission.
 
-    The submission is one CSV file with columns user_id, merchant_id, prob,
+    The submission has CSV parts with the columns user_id, merchant_id, prob,
     for the pairs of this run only.  Returns those scores.
     """
-    from salelens.sources.sinks import upsert_snapshot, write_single_csv
+    from salelens.sources.sinks import upsert_snapshot, write_csv
 
     scores = materialize(scores.select("user_id", "merchant_id", "prob"), "scores")
     upsert_snapshot(spark, prediction_table, scores, ["user_id", "merchant_id"])
-    write_single_csv(scores, submission_path)
+    write_csv(scores, submission_path)
     return scores
 
 

@@ -4,11 +4,16 @@
 quote handling, as the delivered files are written.  In ``PERMISSIVE`` mode a
 line that does not fit the schema keeps its text in ``_corrupt_record`` and
 can be filtered out or set aside; ``FAILFAST`` stops at the first such line.
+
+Spark parses only the fields that a query uses, so a line could count as good
+or bad depending on the query.  Reads that keep bad lines therefore count the
+values of every field on the way: each line is parsed whole, and every query
+over a file sees the same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,11 +23,13 @@ CORRUPT = "_corrupt_record"
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
-                   mode: str = "PERMISSIVE", keep_corrupt: bool = False) -> DataFrame:
+                   mode: str = "PERMISSIVE", keep_corrupt: bool = False, counts: Observation | None = None) -> DataFrame:
     """Read comma-separated text with ``schema``; an empty field reads as null.
 
     With ``keep_corrupt`` the result has a ``_corrupt_record`` column holding
-    the text of lines that failed to parse (null for good lines).
+    the text of lines that failed to parse (null for good lines).  ``counts``
+    then holds, once the table has been read, its ``lines`` and ``bad_lines``
+    and how many ``filled_<column>`` values there are.
     """
     read_schema = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())]) if keep_corrupt else schema
     reader = (
@@ -33,9 +40,11 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, header:
         .option("mode", mode)
         .option("enforceSchema", True)
     )
-    if keep_corrupt:
-        reader = reader.option("columnNameOfCorruptRecord", CORRUPT)
-    return reader.csv(path)
+    if not keep_corrupt:
+        return reader.csv(path)
+    filled = [F.count(name).alias(f"filled_{name}") for name in schema.fieldNames()]
+    return reader.option("columnNameOfCorruptRecord", CORRUPT).csv(path).observe(
+        counts or Observation(), F.count(F.lit(1)).alias("lines"), F.count(CORRUPT).alias("bad_lines"), *filled)
 
 
 def good_rows(df: DataFrame) -> DataFrame:
@@ -44,18 +53,21 @@ def good_rows(df: DataFrame) -> DataFrame:
 
 
 def bad_rows(df: DataFrame) -> DataFrame:
-    """Lines that failed to parse, with their text in ``_corrupt_record``.
-
-    The parsed columns stay in the result: Spark refuses a query over a raw
-    file that reads the corrupt-record column alone.
-    """
+    """Lines that failed to parse, with their text in ``_corrupt_record``."""
     return df.where(F.col(CORRUPT).isNotNull())
 
 
-def read_table_file(spark: SparkSession, path: str, name: str, fmt: str | None = None) -> DataFrame:
-    """Read table ``name`` from a Parquet folder/file or a comma-separated file with a header."""
+def is_delimited(path: str) -> bool:
+    return path.rstrip("/").endswith((".csv", ".csv.gz", ".txt"))
+
+
+def read_table_file(spark: SparkSession, path: str, name: str, fmt: str | None = None, counts: Observation | None = None) -> DataFrame:
+    """Read table ``name`` from a Parquet folder/file or the good lines of a comma-separated file with a header.
+
+    ``counts`` tells how many lines were bad, see ``read_delimited``.
+    """
     schema = schemas.TABLES[name]
-    fmt = fmt or ("csv" if path.rstrip("/").endswith((".csv", ".csv.gz", ".txt")) else "parquet")
+    fmt = fmt or ("csv" if is_delimited(path) else "parquet")
     if fmt == "csv":
-        return good_rows(read_delimited(spark, path, schema, keep_corrupt=True))
+        return good_rows(read_delimited(spark, path, schema, keep_corrupt=True, counts=counts))
     return spark.read.schema(schema).parquet(path)

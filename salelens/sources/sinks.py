@@ -52,6 +52,11 @@ def write_merchant_report(ranked: DataFrame, path: str, compression: str | None
     write_lines(ranked.select("rank", merchant_line().alias("line")), path, ["rank"], compression=compression)
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as UTF-8 CSV parts with headers, one for each task; fails if ``path`` exists."""
+    df.write.option("header", True).option("encoding", "UTF-8").csv(path)
+
+
 def write_single_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as one UTF-8 CSV part file with a header; fails if ``path`` exists.
 

@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StructField, StructType
 
 from salelens import schemas
 from salelens.operators.aggregates import with_share_of_total
@@ -34,7 +35,9 @@ from salelens.operators.joins import broadcast_if_small
 from salelens.operators.ranking import top_k, top_k_per_group
 from salelens.plans.reports import demographic_rows
 from salelens.schemas import PURCHASE, SALE_DAY
+from salelens.session import path_exists
 from salelens.sources import text
+from salelens.sources.sinks import merge_by_key
 from salelens.streaming.sinks import KeyedChangelog, VersionedTable, stage_batch
 
 
@@ -46,8 +49,8 @@ class StreamPaths:
     checkpoint: str
     output: str
 
-    def table(self, spark: SparkSession, name: str) -> VersionedTable:
-        return VersionedTable(spark, f"{self.output.rstrip('/')}/{name}")
+    def table(self, spark: SparkSession, name: str, schema: str | StructType | None = None) -> VersionedTable:
+        return VersionedTable(spark, f"{self.output.rstrip('/')}/{name}", schema)
 
     def staged(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return stage_batch(batch, f"{self.output.rstrip('/')}/_batches", batch_id)
@@ -89,7 +92,7 @@ def _updates(aggregated: DataFrame, handle: Callable[[DataFrame, int], None]) ->
 
 def stream_daily_action_counts(spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows per (day, action), updating past days when late rows arrive."""
-    counts = paths.table(spark, "counts")
+    counts = paths.table(spark, "counts", "time_stamp string, action_type int, n_rows long")
     agg = log_stream(spark, paths.source, max_files_per_trigger).groupBy("time_stamp", "action_type").agg(
         F.count(F.lit(1)).alias("n_rows"))
 
@@ -106,7 +109,8 @@ def _ranking_job(spark: SparkSession, paths: StreamPaths, rows: DataFrame, key:
     Counts only grow, so the new best k are among the old best k and the keys
     that the batch changed; a batch touches nothing else.
     """
-    ranking = paths.table(spark, "ranking")
+    count = [StructField(name, LongType()) for name in ("rank", "n")]
+    ranking = paths.table(spark, "ranking", StructType([*[rows.schema[c] for c in within], count[0], rows.schema[key], count[1]]))
     agg = rows.groupBy(*within, key).agg(F.count(F.lit(1)).alias("n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -159,7 +163,7 @@ def stream_sale_day_merchant_buyers(spark: SparkSession, paths: StreamPaths, day
     they feed one running aggregation per merchant, so a batch touches only
     the merchants it changed.
     """
-    merchants = paths.table(spark, "merchants")
+    merchants = paths.table(spark, "merchants", "merchant_id long, n_buyers long, n_purchases long")
     purchases = log_stream(spark, paths.source, max_files_per_trigger).where(
         (F.col("time_stamp") == day) & (F.col("action_type") == PURCHASE)).select(
         F.col("seller_id").alias("merchant_id"), "user_id")
@@ -186,7 +190,7 @@ def stream_buyer_demographics(spark: SparkSession, paths: StreamPaths, info: Dat
     costs O(new buyers).
     """
     counts = paths.table(spark, "bucket_counts")
-    report = paths.table(spark, "demographics")
+    report = paths.table(spark, "demographics", "dimension string, bucket int, n long, ratio double")
     new_buyers = (
         log_stream(spark, paths.source, max_files_per_trigger)
         .where((F.col("time_stamp") == day) & (F.col("action_type") == PURCHASE))
@@ -208,26 +212,16 @@ def stream_buyer_demographics(spark: SparkSession, paths: StreamPaths, info: Dat
     return report.current()
 
 
-def new_buyer_pair_set(state: KeyedChangelog) -> DataFrame | None:
-    """The published new-buyer pairs: pairs whose current state has a sale-day purchase and no earlier one."""
-    current = state.current()
-    if current is None:
-        return None
-    return current.where((F.col("sale_purchases") > 0) & (F.col("earlier_purchases") == 0)).select(
-        "user_id", "merchant_id", "sale_purchases")
-
-
 def stream_new_buyer_pairs(spark: SparkSession, paths: StreamPaths, day: str = SALE_DAY,
-                           max_files_per_trigger: int | None = None, compact_every: int = 10) -> DataFrame:
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Pairs that bought on ``day`` with no earlier purchase; a late earlier purchase withdraws the pair.
 
-    The running per-pair purchase counts live in the state store; each batch
-    writes only the pairs it changed to a keyed changelog, which is the
-    published pair set (``new_buyer_pair_set``): a pair joins it when its
-    first sale-day purchase arrives and leaves it when an earlier purchase
-    arrives, and a batch costs O(changed pairs).
+    The purchase counts of every pair live in the state store.  A batch gets
+    the counts of the pairs it changed and publishes the whole pair set anew
+    (table ``new_buyer_pairs``): it costs one pass over the set, which holds
+    only new buyers, and none over the log's past.
     """
-    state = KeyedChangelog(spark, f"{paths.output.rstrip('/')}/pair_purchases", ["user_id", "merchant_id"])
+    published = paths.table(spark, "new_buyer_pairs", "user_id long, merchant_id long, sale_purchases long")
     purchases = log_stream(spark, paths.source, max_files_per_trigger).where(F.col("action_type") == PURCHASE)
     agg = purchases.groupBy("user_id", F.col("seller_id").alias("merchant_id")).agg(
         F.count_if(F.col("time_stamp") == day).alias("sale_purchases"),
@@ -235,12 +229,13 @@ def stream_new_buyer_pairs(spark: SparkSession, paths: StreamPaths, day: str = S
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state.write(batch, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            state.compact(batch_id)
+        before = published.before(batch_id)
+        known = None if before is None else before.withColumn("earlier_purchases", F.lit(0).cast("long"))
+        merged = merge_by_key(known, paths.staged(batch, batch_id), ["user_id", "merchant_id"])
+        published.write(merged.where("sale_purchases > 0 AND earlier_purchases = 0").drop("earlier_purchases"), batch_id)
 
     run_until_caught_up(_updates(agg, handle), paths.checkpoint)
-    return new_buyer_pair_set(state)
+    return published.current()
 
 
 def stream_pair_activity(spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int | None = None,
@@ -287,7 +282,8 @@ def stream_pair_activity(spark: SparkSession, paths: StreamPaths, max_files_per_
             pairs.compact(batch_id)
 
     run_until_caught_up(_updates(agg, handle), paths.checkpoint)
-    return pairs.current()
+    current = pairs.current()
+    return spark.createDataFrame([], agg.schema) if current is None else current
 
 
 def stream_log_ingest(spark: SparkSession, paths: StreamPaths, max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -310,6 +306,8 @@ def stream_log_ingest(spark: SparkSession, paths: StreamPaths, max_files_per_tri
 
     run_until_caught_up(lines.writeStream.foreachBatch(handle), paths.checkpoint)
     parsed = text.classify_lines(spark.createDataFrame([], schemas.RAW_LINES))
-    typed = spark.read.schema(text.typed_log_rows(parsed).schema).parquet(typed_path).drop("batch")
-    quarantine = spark.read.schema(text.quarantined(parsed).schema).parquet(quarantine_path).drop("batch")
-    return typed, quarantine
+
+    def written(empty: DataFrame, path: str) -> DataFrame:
+        return spark.read.schema(empty.schema).parquet(path).drop("batch") if path_exists(spark, path) else empty
+
+    return written(text.typed_log_rows(parsed), typed_path), written(text.quarantined(parsed), quarantine_path)

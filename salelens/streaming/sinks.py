@@ -12,14 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salelens.sources.sinks import _list_versions, merge_by_key
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
+    """The versions under ``path``; with ``schema``, a table without any version yet reads as empty."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str | StructType | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = schema
 
     def versions(self) -> list[int]:
         return _list_versions(self.spark, self.path)
@@ -37,7 +41,9 @@ class VersionedTable:
 
     def current(self) -> DataFrame | None:
         vs = self.versions()
-        return self.read(vs[-1]) if vs else None
+        if vs:
+            return self.read(vs[-1])
+        return None if self.schema is None else self.spark.createDataFrame([], self.schema)
 
     def write(self, df: DataFrame, batch_id: int) -> DataFrame:
         df.write.mode("overwrite").parquet(self._location(batch_id))

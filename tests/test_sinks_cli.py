@@ -7,6 +7,8 @@ import gzip
 import os
 import tempfile
 
+from pyspark.sql import Observation
+
 from salelens import cli, schemas
 from salelens.plans import reports
 from salelens.sources import files, tables
@@ -71,6 +73,22 @@ def test_csv_reader_sets_bad_lines_aside(spark):
     assert sorted(bad) == ["9", "x7,1,1"]
 
 
+def test_csv_rows_do_not_depend_on_the_query(spark, capfd):
+    root = tempfile.mkdtemp()
+    # Made-up log lines: the brand of the second is no number, the third is short.
+    rows = [(1, 10, 3, 4, 5, "1111", 2), (2, 20, 3, 4, "x", "1111", 2), (3, 30), (4, 40, 3, 4, None, "1111", 1)]
+    path = _csv(os.path.join(root, "user_log.csv"), schemas.USER_LOG_HEADER, rows)
+    counts = Observation()
+    log = files.read_table_file(spark, path, "user_log", counts=counts)
+    assert log.count() == 2 and (counts.get["lines"], counts.get["bad_lines"], counts.get["filled_brand_id"]) == (4, 2, 1)
+    for columns in (["item_id"], ["brand_id", "item_id"], log.columns):
+        assert sorted(r.item_id for r in log.select(*columns).collect()) == [10, 40]
+    assert log.where("item_id > 10").count() == 1
+    assert files.bad_rows(files.read_delimited(spark, path, schemas.USER_LOG, keep_corrupt=True)).select(files.CORRUPT).count() == 2
+    cli.main(["top-items", path, os.path.join(root, "out")])
+    assert "left out 2 malformed of 4 lines" in capfd.readouterr().err
+
+
 def test_stage_and_snapshot_tables(spark, sf001):
     root = tempfile.mkdtemp()
     staged = stage_table(tables.user_info(spark, sf001), os.path.join(root, "info"))

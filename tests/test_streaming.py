@@ -98,6 +98,35 @@ def test_new_buyer_pair_withdrawn_by_late_earlier_purchase(spark):
     assert second == {tuple(r) for r in activity.new_buyer_pairs(everything).collect()}
 
 
+def test_the_published_pairs_are_right_after_every_batch(spark):
+    paths = _paths()
+    published = paths.table(spark, "new_buyer_pairs")
+    seen = spark.createDataFrame([], schemas.USER_LOG)
+    # Made-up purchases: pairs come, grow, and are withdrawn by late earlier purchases.
+    for batch in ([(1, 1, 1, 7, 1, "1111", 2), (2, 1, 1, 7, 1, "1111", 2)], [(1, 1, 1, 7, 1, "1111", 2), (2, 1, 1, 7, 1, "1110", 2)],
+                  [(3, 1, 1, 8, 1, "0601", 2), (4, 1, 1, 8, 1, "1111", 2)], [(1, 1, 1, 7, 1, "0511", 2), (3, 1, 1, 8, 1, "1111", 2)]):
+        delivered = spark.createDataFrame(batch, schemas.USER_LOG)
+        _deliver(delivered, paths.source, 1)
+        jobs.stream_new_buyer_pairs(spark, paths)
+        seen = seen.unionByName(delivered)
+        assert_same_rows(published.current(), [tuple(r) for r in activity.new_buyer_pairs(seen).collect()])
+
+
+def test_streams_without_any_delivery_are_empty(spark, sf0001):
+    info = tables.user_info(spark, sf0001)
+    for job, more in ((jobs.stream_daily_action_counts, ()), (jobs.stream_top_items, ()), (jobs.stream_merchant_daily_rank, ()), (jobs.stream_top_merchants_young, (info,)),
+                      (jobs.stream_sale_day_merchant_buyers, ()), (jobs.stream_buyer_demographics, (info,)), (jobs.stream_new_buyer_pairs, ()), (jobs.stream_pair_activity, ())):
+        paths = _paths()
+        os.makedirs(paths.source, exist_ok=True)
+        found = job(spark, paths, *more)
+        assert found.count() == 0
+        _deliver(tables.user_log(spark, sf0001), paths.source, 1)
+        assert job(spark, paths, *more).schema.simpleString() == found.schema.simpleString()
+    paths = _paths()
+    os.makedirs(paths.source, exist_ok=True)
+    assert [df.count() for df in jobs.stream_log_ingest(spark, paths)] == [0, 0]
+
+
 def test_log_ingest_exactly_once(spark, sf0001):
     raw = tables.raw_lines(spark, sf0001)
     paths = _paths()

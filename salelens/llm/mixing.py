@@ -3,7 +3,8 @@
 The words of the corpus are counted per source, language and topic.  Raking
 scales that table until its totals match the wanted share of every source,
 language and topic at once, staying as close to the corpus as the shares
-allow.  A document is then kept with the probability of its cell, decided by a
+allow.  No cell can give more words than it has, so cells that are kept whole
+are held there and the others raked on.  A document is then kept with the probability of its cell, decided by a
 hash of its id, so the same corpus always gives the same mix.
 
 Topics come from the words: texts are grouped around centres fitted on a
@@ -27,6 +28,8 @@ from salelens.sources.tables import table_path
 
 BUCKETS = 512
 MARGINS = ["source", "lang", "topic"]
+#: Share of the words whose values may miss their targets in a margin, rather than cost the others words.
+TAIL = 0.05
 
 
 def _word_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -97,16 +100,13 @@ def rake(cells: np.ndarray, labels: list[np.ndarray], targets: list[np.ndarray],
     return weights
 
 
-def keep_probabilities(cells: np.ndarray, wanted: np.ndarray, keep_share: float | None = None) -> np.ndarray:
-    """Probabilities in proportion to wanted over present words, the largest 1, so the kept words have the wanted shares.
+def keep_probabilities(cells: np.ndarray, wanted: np.ndarray, keep_share: float) -> np.ndarray:
+    """Probabilities in proportion to wanted over present words, with the share ``keep_share`` of all words kept on average.
 
-    With ``keep_share`` that share of all words stays on average instead.  A
-    cell cannot give more than it has; what is missing then comes from the
+    A cell cannot give more than it has; what is missing then comes from the
     others, and the wanted shares are missed.
     """
     ratio = np.divide(wanted, cells, out=np.zeros(len(cells)), where=cells > 0)
-    if keep_share is None:
-        return ratio / max(ratio.max(initial=0), 1e-300)
     low, high = 0.0, 1.0 / max(ratio[ratio > 0].min(initial=1.0), 1e-12)
     for _ in range(100):
         middle = (low + high) / 2
@@ -115,6 +115,42 @@ def keep_probabilities(cells: np.ndarray, wanted: np.ndarray, keep_share: float
     return np.minimum(1, high * ratio)
 
 
+def reachable_words(words: np.ndarray, labels: list[np.ndarray], targets: list[np.ndarray], tail: float = TAIL) -> float:
+    """The most words that can be kept if every value gives its target share.
+
+    In each margin the values that are scarcest for their targets, up to the
+    share ``tail`` of the words, do not count: they cannot hold back the rest.
+    """
+    most = words.sum()
+    for label, target in zip(labels, targets):
+        have = np.bincount(label, words, len(target))
+        limit = np.divide(have, target, out=np.full(len(have), np.inf), where=target > 0)
+        order = np.argsort(limit, kind="stable")
+        most = min(most, limit[order[np.cumsum(have[order]) > tail * words.sum()][0]])
+    return most
+
+
+def bounded_rake(words: np.ndarray, labels: list[np.ndarray], targets: list[np.ndarray], total: float, rounds: int = 100) -> np.ndarray:
+    """Probabilities for the cells, so that each value keeps its target share of ``total`` words.
+
+    Raking with a bound: a cell that is kept whole stays at 1, and the others of
+    its value make up for it.  A value with fewer words than its target is kept whole.
+    """
+    scale = np.ones(len(words))
+    for _ in range(rounds):
+        before = np.minimum(1, scale)
+        for label, target in zip(labels, targets):
+            low, high = np.full(len(target), 1e-9), np.full(len(target), 1e9)
+            for _ in range(60):
+                middle = np.sqrt(low * high)
+                short = np.bincount(label, words * np.minimum(1, scale * middle[label]), len(target)) < target * total
+                low, high = np.where(short, middle, low), np.where(short, high, middle)
+            scale = np.clip(scale * high[label], 1e-9, 1e9)
+        if np.abs(np.minimum(1, scale) - before).max(initial=0) < 1e-7:
+            break
+    return np.minimum(1, scale)
+
+
 def missed_shares(kept: np.ndarray, labels: list[np.ndarray], targets: list[np.ndarray], values: list, tolerance: float = 0.001) -> list[str]:
     """The margins of the ``kept`` words that are off their target, in words."""
     missed = []
@@ -129,10 +165,11 @@ def mix_to_targets(docs: DataFrame, keep_share: float | None = None, power: floa
 
     ``targets`` gives the wanted word shares by margin (``source``, ``lang``,
     ``topic``) and value; a margin that is not given takes the corpus shares
-    flattened by ``power``.  As many words are kept as the targets allow.  With
-    ``keep_share`` that share of the words is kept instead.  Where the targets
-    cannot be reached, given ones raise a ValueError, and flattened ones give a
-    warning with the reached shares.  A null source or language is a value of its own.
+    flattened by ``power``.  As many words are kept as the targets allow; a value
+    too rare for its target is kept whole, and a warning names it with the share
+    it reached.  With ``keep_share`` that share of the words is kept instead,
+    and given targets that this rules out raise a ValueError.  A null source or
+    language is a value of its own.
     Texts without words have no weight and are kept; so are rows without a
     doc_id if their probability is 1.  The driver holds one number for each
     combination of source, language and topic that occurs, never documents.
@@ -153,11 +190,16 @@ def mix_to_targets(docs: DataFrame, keep_share: float | None = None, power: floa
         labels.append(code)
         names.append(values)
         wanted.append(np.array([share.get(i, 0.0) for i in range(len(values))]) / (sum(share.values()) or 1))
-    cells["probability"] = keep_probabilities(words, rake(words, labels, wanted), keep_share) if len(cells) else []
+    if not len(cells):
+        cells["probability"] = []
+    elif keep_share is None:
+        cells["probability"] = bounded_rake(words, labels, wanted, reachable_words(words, labels, wanted))
+    else:
+        cells["probability"] = keep_probabilities(words, rake(words, labels, wanted), keep_share)
     missed = missed_shares(words * cells["probability"].to_numpy(float), labels, wanted, names)
     if missed:
         message = "the mix cannot reach its targets: " + "; ".join(missed)
-        if targets:
+        if targets and keep_share is not None:
             raise ValueError(message)
         warnings.warn(message, stacklevel=2)
     rows = [(None if r.source is None or r.source != r.source else r.source, None if r.lang is None or r.lang != r.lang else r.lang, int(r.topic), float(r.probability)) for r in cells.itertuples()]

@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Callable
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -66,14 +66,14 @@ class TextEncoder(dict):
 
     ``pieces`` cuts texts and ``lower_case`` says whether the encoder does.
     A plain word goes straight to the tokenizer's model, anything else through
-    the whole tokenizer.  Strings of special tokens in a text are encoded as
-    ordinary text.
+    the whole tokenizer.  A text with the string of an added token, such as an
+    end mark, is encoded in one piece, since such a string is one token.
     """
 
     def __init__(self, tokenizer_file: str, pieces: Callable[[pa.Array], pa.ListArray], lower_case: bool = False, limit: int = 600_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.kind = np.dtype(self.code)
@@ -93,11 +93,23 @@ class TextEncoder(dict):
             self[piece] = ids
         return ids
 
+    def _encode_marked(self, texts: pa.Array, marked: list[bool], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode``, text by text."""
+        parts = []
+        for i, whole in enumerate(marked):
+            ids = [*self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, end_id] if whole else self.encode(texts.slice(i, 1), end_id)[0]
+            parts.append(np.asarray(ids, self.kind))
+        return np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts))
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` (null: empty), each text followed by ``end_id``, and the length of each."""
         if len(self) > self.limit:
             self.clear()
-        lists = self.pieces(pc.fill_null(texts, ""))
+        texts = pc.fill_null(texts, "")
+        marked = reduce(pc.or_, [pc.match_substring(texts, t, ignore_case=True) for t in self.added], pa.array([False] * len(texts)))
+        if pc.any(marked).as_py():
+            return self._encode_marked(texts, marked.to_pylist(), end_id)
+        lists = self.pieces(texts)
         pieces = lists.flatten().dictionary_encode()
         known = [self[x] for x in pieces.dictionary.to_pylist()]
         ids = np.frombuffer(b"".join(known), self.kind)

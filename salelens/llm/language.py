@@ -12,8 +12,9 @@ languages get low scores, so a cutoff from held-out texts tells them apart.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, count
 from statistics import NormalDist
 
 import numpy as np
@@ -22,12 +23,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salelens.llm.columns import own_columns, with_plain_names
 from salelens.llm.hashing import text_slices
 from salelens.llm.linear import fit_svm, sigmoid
 from salelens.llm.sampling import among_first
 from salelens.sources.tables import table_path
 
 BUCKETS = 2048
+#: Texts judged together: short ones take more room as features than as text.
+SLICE_BYTES = 2_000_000
 UNKNOWN = "und"
 #: Share of recognised held-out texts that may score below the cutoff.
 LOST = 0.001
@@ -129,6 +133,21 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), pa.array(rows, pa.binary())], ["lang", "features"])
 
 
+def _fit(calibrate: bool):
+    """One task fits the model on the bounded sample, which so never reaches the driver."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        if rows:
+            np.random.default_rng(0).shuffle(rows)
+            x, languages = np.stack([np.frombuffer(features, np.float32) for _, features in rows]), np.array([lang for lang, _ in rows], object)
+            model = LanguageModel(x, languages)
+            model.cutoff = held_out_cutoff(x, languages) if calibrate else 0.0
+            yield pa.record_batch([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    return run
+
+
 def fit_language_model(known: DataFrame, max_rows: int = 4000, per_language: int = 1000, calibrate: bool = False) -> LanguageModel | None:
     """Fit on at most ``max_rows`` rows of ``known`` (``doc_id``, ``text``, ``lang``), spread evenly over the languages.
 
@@ -144,21 +163,15 @@ def fit_language_model(known: DataFrame, max_rows: int = 4000, per_language: int
         near.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= per_language)
         .orderBy("turn", "lang").limit(max_rows).select("doc_id").distinct()
     )
-    sample = known.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text")
-    rows = sorted(sample.mapInArrow(_features, "lang string, features binary").collect())
-    if not rows:
-        return None
-    x, languages = np.stack([np.frombuffer(r.features, np.float32) for r in rows]), np.array([r.lang for r in rows], object)
-    order = np.random.default_rng(0).permutation(len(x))
-    model = LanguageModel(x, languages)
-    model.cutoff = held_out_cutoff(x[order], languages[order]) if calibrate else 0.0
-    return model
+    sample = known.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text").mapInArrow(_features, "lang string, features binary")
+    fitted = sample.repartition(1).mapInArrow(_fit(calibrate), "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else None
 
 
 def _predict(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, SLICE_BYTES):
                 texts = part.column(part.num_columns - 1)
                 readable = pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
                 if model.value is None:
@@ -172,8 +185,8 @@ def _predict(model):
     return run
 
 
-def add_language(docs: DataFrame, known: DataFrame, max_rows: int = 4000, reject: bool = False) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) to every row of ``docs``, predicted from ``text`` alone.
+def add_language(docs: DataFrame, known: DataFrame, max_rows: int = 4000, reject: bool = False, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Add ``lang_pred`` and ``score`` (0 to 1), or what ``names`` calls them, to every row of ``docs``, predicted from ``text`` alone.
 
     ``known`` has the rows to learn from.  A null text, a text without a
     letter, and every text if nothing could be learned get ``und`` and 0.  With
@@ -182,15 +195,18 @@ def add_language(docs: DataFrame, known: DataFrame, max_rows: int = 4000, reject
     Columns of ``docs`` with the two new names are replaced.
     """
     model = docs.sparkSession.sparkContext.broadcast(fit_language_model(known, max_rows, calibrate=reject))
-    rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "lang_pred", "score")]
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", *names)]
     docs = docs.select(*rest, "text")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(_predict(model), f"{schema}, lang_pred string, score double")
+    plain = with_plain_names(docs)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in plain.schema)
+    return plain.mapInArrow(_predict(model), f"{schema}, lang_pred string, score double").toDF(*docs.columns, *names)
 
 
 def keep_known_languages(docs: DataFrame, known: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text has a recognisable language, with their own columns."""
-    return add_language(docs, known, reject=True).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    free = (f"_language{i}" for i in count() if f"_language{i}" not in docs.columns)
+    names = next(free), next(free)
+    return add_language(docs, known, reject=True, names=names).where(F.col(names[0]) != UNKNOWN).select(own_columns(docs))
 
 
 def language_at(spark: SparkSession, base: str) -> DataFrame:

@@ -12,13 +12,12 @@ def fit_svm(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 30
     weigh the same.  Accelerated gradient descent with a fixed step, so equal
     rows give equal weights.
     """
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, (y < 0).sum())).astype(x.dtype)
-    w = previous = np.zeros(x.shape[1], x.dtype)
+    w = previous = np.zeros(x.shape[1] + 1, x.dtype)
     for step in range(1, steps + 1):
         ahead = w + (step - 1) / (step + 2) * (w - previous)
-        slack = np.maximum(0, 1 - y * (x @ ahead))
-        previous, w = w, ahead - (penalty * ahead - 2 * ((share * y * slack) @ x)) / (penalty + 4)
+        pull = share * y * np.maximum(0, 1 - y * (x @ ahead[:-1] + ahead[-1]))
+        previous, w = w, ahead - (penalty * ahead - 2 * np.append(pull @ x, pull.sum())) / (penalty + 4)
     return w
 
 

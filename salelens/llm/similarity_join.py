@@ -36,6 +36,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salelens.llm.columns import own_columns
 from salelens.llm.components import connected_components
 from salelens.llm.hashing import shingles, text_slices, word_hashes
 from salelens.session import ScratchTables
@@ -332,4 +333,4 @@ def similar_documents_at(spark: SparkSession, base: str) -> DataFrame:
 def keep_one_of_similar(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame:
     """The rows of ``docs`` that have the smallest doc_id of their component, with their own columns."""
     dropped = link_similar(docs, k, percent).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(dropped, "doc_id", "left_anti").select(own_columns(docs))

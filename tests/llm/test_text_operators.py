@@ -141,7 +141,6 @@ def test_shards_are_contiguous_and_balanced(docs, rows, empty, spark):
 def test_token_files_hold_the_ids_of_every_text(spark, docs, rows, empty):
     folder = os.environ["TOKENIZER_DIR"]
     encoder = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    encoder.encode_special_tokens = True
     path = scratch_path(spark, "tokens-test")
     token_files.write_token_files(docs, path, folder, shard_tokens=500)
     got = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in token_files.stored_documents(token_files.read_token_files(spark, path)).collect()}
@@ -158,7 +157,6 @@ def test_token_files_hold_the_ids_of_every_text(spark, docs, rows, empty):
 def test_packed_sequences_hold_every_id_once(docs, rows, empty):
     folder = os.environ["TOKENIZER_DIR"]
     encoder = Tokenizer.from_file(f"{folder}/word_bpe_49k.json")
-    encoder.encode_special_tokens = True
     ids = [i for _, text, *_ in rows for i in [*encoder.encode(text or "", add_special_tokens=False).ids, 1]]
     sequences = sorted(packing.pack_sequences(docs, folder, size=64).collect())
     assert [i for s in sequences for i in np.frombuffer(s.ids, "<u2").tolist()] == ids

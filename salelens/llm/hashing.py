@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from salelens.llm.memory import release_memory
+
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -38,10 +40,14 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
 
 
 def text_slices(batch: pa.RecordBatch, size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
-    """Consecutive parts of a batch of about ``size`` bytes each, at least one row."""
+    """Consecutive parts of a batch of about ``size`` bytes each, at least one row.
+
+    What was needed for the batch is given back to the system after its last part.
+    """
     rows = max(1, int(size * batch.num_rows / max(1, batch.nbytes)))
     for start in range(0, batch.num_rows, rows):
         yield batch.slice(start, rows)
+    release_memory()
 
 
 def mix(x: np.ndarray) -> np.ndarray:

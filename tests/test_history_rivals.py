@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from salelens.plans import affinity, history, rivals
-from salelens.schemas import USER_INFO, USER_LOG
+from salelens.plans import affinity, assessment, history, rivals
+from salelens.schemas import FEATURE_COLUMNS, USER_INFO, USER_LOG
 from salelens.sources import tables
 from tests.conftest import assert_same_rows, duck_rows
 
@@ -70,3 +70,25 @@ def test_forecast_beats_any_single_number(spark, data_root):
     median = rows.agg(F.median("actual")).first()[0]
     error, constant = rows.agg(F.avg(F.abs(F.col("forecast") - F.col("actual"))), F.avg(F.abs(F.col("actual") - median))).first()
     assert error < constant
+
+
+def test_backtest_learns_only_from_labels_known_by_then(spark):
+    """Buyers with many clicks come back, made up so that a model can find them."""
+    rows = []
+    for u in range(600):
+        clicks, day = u % 7, ("0515", "0531", "0601", "0705")[u % 4]
+        rows.append((u, u % 5, day, int(clicks > 3), 1, 1, clicks + 1, 1, 1, 1, clicks, 0, 1, 0))
+    columns = "user_id long, merchant_id long, first_day string, label int, " + ", ".join(f"{c} long" for c in FEATURE_COLUMNS)
+    pairs = spark.createDataFrame(rows, columns)
+    month, = assessment.backtest_repeat_model(pairs).collect()  # 31 May is 31 days before July, 1 June is 30
+    july = [r for r in rows if r[2] == "0705"]
+    assert tuple(month)[:4] == ("07", 300, len(july), sum(r[3] for r in july)) and month.auc > 0.95
+    never, = assessment.backtest_repeat_model(pairs.withColumn("label", F.lit(0))).collect()
+    assert tuple(never) == ("07", 300, 150, 0, None)
+    assert assessment.backtest_repeat_model(pairs.where("first_day < '0601'")).count() == 0
+
+
+def test_backtest_finds_returning_buyers(spark, sf001):
+    got = assessment.backtest_repeat_model_at(spark, sf001).orderBy("month").collect()
+    assert [r.n_train for r in got] == sorted(r.n_train for r in got) and len(got) >= 3
+    assert all(r.auc > 0.5 for r in got if r.n_train >= 1000 and r.n_positive >= 30)

@@ -36,14 +36,20 @@ def _search(k: int):
     return run
 
 
-def _blocks(vectors: DataFrame, size: int, prefix: str) -> DataFrame:
-    """Vectors of one length in blocks of about ``size`` rows, one row per block."""
+def _blocks(vectors: DataFrame, size: int, prefix: str) -> tuple[DataFrame, int]:
+    """Vectors of one length in blocks of about ``size`` rows, one row per block, and how many numbers blocks have."""
     parts = max(1, -(-vectors.count() // size))
-    return (
+    blocks = (
         vectors.groupBy(F.size("vector").alias("width"), F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(f"{prefix}_block"))
         .agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows"))
         .select("width", f"{prefix}_block", F.col("rows.vec_id").alias(f"{prefix}_ids"), F.col("rows.vector").alias(f"{prefix}_vectors"))
     )
+    return blocks, parts
+
+
+def _for_each(blocks: DataFrame, column: str, parts: int) -> DataFrame:
+    """Every block once for each block number ``column`` of the other table."""
+    return blocks.withColumn(column, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
 
 
 def integer_vectors(vectors: DataFrame, scale: int = 1024) -> DataFrame:
@@ -57,17 +63,19 @@ def integer_vectors(vectors: DataFrame, scale: int = 1024) -> DataFrame:
     return usable.select(F.col("vec_id").cast("long"), F.expr(f"transform(embedding, x -> cast(floor({scale} * cast(x as double)) as double))").alias("vector"))
 
 
-def top_matches(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
+def top_matches(queries: DataFrame, vectors: DataFrame, k: int = 10, query_block: int = QUERIES_PER_BLOCK, data_block: int = VECTORS_PER_BLOCK) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``: the k largest inner products of each query.
 
     Both tables have ``vec_id`` and ``vector``.  A query's own id is no
     candidate, equal scores go to the smaller vec_id, and only vectors of the
-    query's length count.  Scores are exact while they stay below 2**53.
+    query's length count.  Scores are exact while they stay below 2**53.  Two
+    blocks meet under a key of their own, so any number of tasks share the work.
     """
-    queries = _blocks(queries, QUERIES_PER_BLOCK, "query")
-    vectors = _blocks(vectors, VECTORS_PER_BLOCK, "data")
+    queries, query_parts = _blocks(queries, query_block, "query")
+    vectors, data_parts = _blocks(vectors, data_block, "data")
+    key = ["width", "query_block", "data_block"]
     found = (
-        queries.join(vectors, "width").repartition("query_block", "data_block", "width")
+        _for_each(queries, "data_block", data_parts).join(_for_each(vectors, "query_block", query_parts).repartition(*key), key)
         .select("query_ids", "query_vectors", "data_ids", "data_vectors").mapInArrow(_search(k), "query_id long, vec_id long, score long")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -29,7 +29,9 @@ def test_top_matches_equal_brute_force(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(values)]
     rows += [(2000, None), (2001, []), (2002, [None] * 8), (2003, [float("nan")] * 8), (2004, [float("inf")] * 8), (2100, [1.0, 2.0])]
     vectors = integer_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
-    got = sorted(map(tuple, top_matches(vectors.where("vec_id % 100 = 0"), vectors, 10).collect()))
+    queries = vectors.where("vec_id % 100 = 0")
+    got = sorted(map(tuple, top_matches(queries, vectors, 10).collect()))
+    assert sorted(map(tuple, top_matches(queries, vectors, 10, query_block=5, data_block=400).collect())) == got
     whole = np.floor(1024 * values).astype(np.int64)
     expected = []
     for q in range(0, 1500, 100):

@@ -30,6 +30,12 @@ def test_matches_sql(spark, request, folder, query, sql):
     assert_same_rows(query(spark, base), duck_rows(base, sql), digits=8)
 
 
+def test_recommendations_do_not_depend_on_blocks(spark, sf001):
+    log = tables.user_log(spark, sf001)
+    blocks = affinity.recommend_merchants(log, purchases=2000, similarities=50_000)
+    assert_same_rows(blocks, duck_rows(sf001, affinity.RECOMMEND_MERCHANTS_SQL), digits=8)
+
+
 def test_rows_after_the_first_purchase_change_no_feature(spark):
     info = spark.createDataFrame([(1, 3, 1), (2, 3, 1), (2, 4, 1)], USER_INFO)
     rows = [(1, 1, 1, 9, "0228", 0), (1, 1, 1, 9, "0229", 2), (2, 5, 1, 9, "0301", 2), (3, 5, 1, 9, "0301", 0), (3, 5, 1, 9, "1130", 2)]

@@ -4,8 +4,8 @@ The package turns an online shop's action log, buyer profiles and labelled
 user-merchant pairs into sale-day rankings, buyer demographics, per-pair
 behavioural features and a bagged-tree repeat-buyer model.  Every job is a
 DataFrame plan, so Catalyst prunes columns, pushes filters into the Parquet
-scan and plans partial aggregation; MLlib trains the trees over distributed
-rows.
+scan and plans partial aggregation; trees grow in the tasks that have
+their rows.
 
 Layout:
 

@@ -6,7 +6,7 @@
 * ``quality``      -- data-quality checks, profile cleaning, label statistics
 * ``features``     -- the ten pair features, scoring features, the training matrix
 * ``evaluation``   -- vote and metric jobs with fixed stand-in voters
-* ``model``        -- MLlib bagged trees: folds, bootstrap, sweep, scoring, tuning
+* ``model``        -- bagged trees: folds, bootstrap, sweep, scoring, tuning
 * ``estimates``    -- bounded-memory distinct counts, quantiles and heavy hitters
 * ``storage``      -- day-partitioned log, exactly-once ingest, upserts, incremental features
 * ``blocks``       -- each building block run alone over the tables

@@ -132,3 +132,12 @@ def test_forest_does_not_depend_on_session_settings(spark):
         found.append(sorted(map(tuple, model.random_forest_predict(matrix, num_trees=3).collect())))
     spark.conf.set("spark.sql.shuffle.partitions", before)
     assert found[0] == found[1]
+
+
+def test_best_size_is_the_best_row_of_the_kept_sweep(spark, sf001, tmp_path):
+    from salelens.sources import tables
+
+    given = tables.train_pairs(spark, sf001), tables.user_log(spark, sf001), tables.user_info(spark, sf001)
+    got = model.repeat_buyer_model(*given, sweep_path=str(tmp_path / "sweep")).collect()
+    best = min(spark.read.parquet(str(tmp_path / "sweep")).collect(), key=lambda r: (-r.auc, r.num_voters))
+    assert [tuple(r) for r in got] == [(best.num_voters, best.auc, best.acc)]

@@ -47,6 +47,14 @@ def test_rows_after_the_first_purchase_change_no_feature(spark):
     assert history.history_labelled_pairs(log_rows(spark, rows).limit(0), info).count() == 0
 
 
+def test_more_rows_meet_their_pairs_in_more_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr(history, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(history, "ROWS_PER_PART", 1000)
+    log = spark.range(20_000).selectExpr("id AS user_id", "1L AS merchant_id", "1 AS day")
+    assert history.rows_until(log, log).rdd.getNumPartitions() == 21
+    assert_same_rows(history.history_labelled_pairs_at(spark, sf001), duck_rows(sf001, history.HISTORY_LABELLED_PAIRS_SQL))
+
+
 def test_moves_go_to_the_next_day_of_the_category(spark):
     rows = [(1, 1, 1, 10, "0601", 2), (1, 1, 2, 99, "0602", 2), (1, 1, 1, 10, "0603", 2), (1, 1, 1, 11, "0603", 2), (1, 1, 1, 12, "0701", 2)]
     moves = {(10, 10, 1, 1 / 3), (10, 11, 1, 1 / 3), (10, 12, 1, 1 / 3), (11, 12, 1, 1.0)}

@@ -199,3 +199,14 @@ def test_merchant_daily_rank_with_late_rows(spark, log, halves):
     paths = _paths()
     got = _two_deliveries(lambda: jobs.stream_merchant_daily_rank(spark, paths, max_files_per_trigger=2), halves, paths)
     assert_same_rows(got, [tuple(r) for r in reports.merchant_daily_rank(log).collect()])
+
+
+def test_pair_state_is_kept_once_and_on_disk(spark, log):
+    paths, key = _paths(), "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    _deliver(log, paths.source, 1)
+    jobs.stream_pair_activity(spark, paths)
+    assert spark.conf.get(key) == before
+    assert os.listdir(os.path.join(paths.checkpoint, "state")) == ["0"]  # one stateful step
+    files = {name for _, _, names in os.walk(os.path.join(paths.checkpoint, "state")) for name in names}
+    assert any(name.endswith((".zip", ".changelog")) for name in files) and not any(name.endswith(".delta") for name in files)

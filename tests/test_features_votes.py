@@ -97,6 +97,14 @@ def test_auc_null_with_one_class(spark):
     assert V.roc_auc(df).collect()[0].auc is None
 
 
+def test_counted_rows_give_the_metrics_of_all_rows(spark):
+    rows = [(g, float(i % 3 == 0), float(i % 5 < 2), (i % 4) / 4) for g in (1, 2) for i in range(40 * g)] + [(3, 1.0, 0.0, 0.5)] * 2 + [(3, None, 1.0, 0.5)]
+    df = spark.createDataFrame(rows, "g int, label double, prediction double, score double")
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    for metric in (V.confusion_counts, V.accuracy, V.roc_auc):
+        assert sorted(metric(counted, ["g"], n_rows="n").collect()) == sorted(metric(df, ["g"]).collect())
+
+
 def test_roc_curve_laws(spark, sf001):
     pts = evaluation.roc_curve_at(spark, sf001).orderBy(F.col("threshold").desc()).collect()
     fprs, tprs = [p.fpr for p in pts], [p.tpr for p in pts]
